@@ -7,12 +7,16 @@ results write under the shared folder of `replenix.session`.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replenix.functions import norm_key
+from replenix.operators import audits as au
 from replenix.operators import demand as dm
 from replenix.operators import grid as gd
+from replenix.operators import insights as ins
 from replenix.operators import stock as st
 from replenix.operators import targets as tg
 from replenix.operators import transit as tr
@@ -341,3 +345,130 @@ def assortment_gaps(spark: SparkSession, base: str) -> DataFrame:
         .select("distributor", "sku", "assortment_rank", F.col("avg_am_l3m_st_qty").alias("avg_am_qty"),
                 "current_stock_qty")
     )
+
+
+# ---- audits ------------------------------------------------------------------
+
+def key_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
+    inp = load_inputs(spark, base)
+    return au.key_spelling_variants([
+        ("distributors.distributor", inp.distributors, "distributor"),
+        ("sell_through.distributor_name", inp.sell_through, "distributor_name"),
+        ("sell_through.product_id", inp.sell_through, "product_id"),
+        ("stock.distributor", inp.stock, "distributor"),
+        ("stock.prod_id", inp.stock, "prod_id"),
+        ("targets.distributor", inp.targets, "distributor"),
+        ("po_tracking_all.distributor_name", inp.po_tracking_all, "distributor_name"),
+        ("po_tracking_all.sku", inp.po_tracking_all, "sku"),
+    ])
+
+
+def audit_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
+    inp = load_inputs(spark, base)
+    return au.audit_duplicate_keys({t: inp.table(t) for t in
+                                    ("distributors", "products", "sku_policy", "targets", "launch_quota")})
+
+
+def audit_join_fanout(spark: SparkSession, base: str) -> DataFrame:
+    inp = load_inputs(spark, base)
+    grid = gd.distributor_product_grid(inp.distributors, inp.products, NATIONAL.brand_codes)
+    return au.audit_join_fanout(grid, inp.stock)
+
+
+def audit_orphan_stock(spark: SparkSession, base: str) -> DataFrame:
+    plan = _national(spark, base)
+    return au.audit_orphan_stock(plan.position, plan.grid, "KVX")
+
+
+def audit_control_total(spark: SparkSession, base: str) -> DataFrame:
+    inp = load_inputs(spark, base)
+    return au.audit_control_total([
+        ("recent_sell_through", inp.sell_through.where(dm.in_window(NATIONAL.recent)), "quantity"),
+        ("current_stock", inp.stock.where(norm_key("tagging") == "CURRENT STOCK"), "stock"),
+        ("in_transit_ordered", inp.po_in_transit, "order_qty"),
+        ("mtd_ordered", inp.po_tracking_mtd, "order_qty"),
+    ])
+
+
+def repeated_fact_rows(spark: SparkSession, base: str) -> DataFrame:
+    inp = load_inputs(spark, base)
+    return au.repeated_fact_rows({t: inp.table(t) for t in (
+        "sell_through", "stock", "po_in_transit", "po_tracking_mtd", "po_shipment_mtd", "po_shipment_all",
+        "po_tracking_all")})
+
+
+def stock_snapshot_quality(spark: SparkSession, base: str) -> DataFrame:
+    return au.stock_snapshot_quality(load_inputs(spark, base).stock)
+
+
+# ---- sales, orders and stock reporting ---------------------------------------
+
+def weekly_sell_through_series(spark: SparkSession, base: str) -> DataFrame:
+    return ins.weekly_sell_through_series(load_inputs(spark, base).sell_through)
+
+
+def rolling_three_month_demand(spark: SparkSession, base: str) -> DataFrame:
+    return ins.rolling_three_month_demand(load_inputs(spark, base).sell_through)
+
+
+def new_and_lost_skus(spark: SparkSession, base: str) -> DataFrame:
+    return ins.new_and_lost_skus(load_inputs(spark, base).sell_through, NATIONAL.recent, NATIONAL.prior)
+
+
+def returns_share(spark: SparkSession, base: str) -> DataFrame:
+    return ins.returns_share(load_inputs(spark, base).sell_through, NATIONAL.as_of.year)
+
+
+def top_skus_per_region(spark: SparkSession, base: str) -> DataFrame:
+    inp = load_inputs(spark, base)
+    return ins.top_skus_per_region(inp.sell_through, inp.distributors, NATIONAL.recent, 10)
+
+
+def regional_sell_through_rollup(spark: SparkSession, base: str) -> DataFrame:
+    inp = load_inputs(spark, base)
+    return ins.regional_sell_through_rollup(inp.sell_through, inp.distributors, inp.products, NATIONAL.as_of.year)
+
+
+def sell_in_attainment(spark: SparkSession, base: str) -> DataFrame:
+    inp = load_inputs(spark, base)
+    return ins.sell_in_attainment(inp.targets, inp.po_tracking_all, inp.products, NATIONAL.target_columns,
+                                  date(2025, 5, 1), NATIONAL.month_end)
+
+
+def sell_out_attainment(spark: SparkSession, base: str) -> DataFrame:
+    inp = load_inputs(spark, base)
+    return ins.sell_out_attainment(inp.targets, inp.sell_through, inp.products, NATIONAL.target_columns,
+                                   date(NATIONAL.as_of.year, 1, 1), NATIONAL.month_end)
+
+
+def launch_sku_uptake(spark: SparkSession, base: str) -> DataFrame:
+    inp = load_inputs(spark, base)
+    return ins.launch_sku_uptake(inp.launch_quota, inp.po_tracking_all)
+
+
+def stock_value_by_region(spark: SparkSession, base: str) -> DataFrame:
+    inp = load_inputs(spark, base)
+    return ins.stock_value_by_region(inp.stock, inp.distributors, inp.products)
+
+
+def observed_lead_time(spark: SparkSession, base: str) -> DataFrame:
+    inp = load_inputs(spark, base)
+    return ins.observed_lead_time(inp.po_tracking_all, inp.distributors)
+
+
+def fill_rate_by_distributor(spark: SparkSession, base: str) -> DataFrame:
+    return ins.fill_rate_by_distributor(load_inputs(spark, base).po_shipment_all)
+
+
+def order_stage_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return ins.order_stage_funnel(load_inputs(spark, base).po_tracking_all)
+
+
+def feed_overlap_counts(spark: SparkSession, base: str) -> DataFrame:
+    inp = load_inputs(spark, base)
+    return ins.feed_overlap_counts([(name, df) for df, _, _, name in inp.feeds()])
+
+
+def reservation_suffix_groups(spark: SparkSession, base: str) -> DataFrame:
+    inp = load_inputs(spark, base)
+    return ins.reservation_suffix_groups([(name, df) for df, _, _, name in inp.feeds()])
