@@ -15,16 +15,22 @@ from pyspark.sql import functions as F
 from replenix.functions import norm_key
 from replenix.operators import audits as au
 from replenix.operators import demand as dm
+from replenix.operators import estimates as est
 from replenix.operators import grid as gd
 from replenix.operators import insights as ins
 from replenix.operators import stock as st
 from replenix.operators import targets as tg
 from replenix.operators import transit as tr
+from replenix import streaming as streams
+from replenix.plans import order_register as reg
+from replenix.plans import sell_through_monthly as stm
+from replenix.plans.daily_run import daily_planning_run as run_day
 from replenix.plans.national import NationalPlan
 from replenix.plans.regional import RegionalPlan
 from replenix.policy import NATIONAL, REGIONAL
-from replenix.session import output_path
-from replenix.sources import load_inputs
+from replenix.session import location_key, output_path
+from replenix.sources import SCHEMAS, load_inputs, table_path
+from replenix.sources.load import load_planning_inputs
 
 
 def _national(spark: SparkSession, base: str) -> NationalPlan:
@@ -472,3 +478,64 @@ def feed_overlap_counts(spark: SparkSession, base: str) -> DataFrame:
 def reservation_suffix_groups(spark: SparkSession, base: str) -> DataFrame:
     inp = load_inputs(spark, base)
     return ins.reservation_suffix_groups([(name, df) for df, _, _, name in inp.feeds()])
+
+
+# ---- persisted tables, streams and the daily run -----------------------------
+
+def _work(spark: SparkSession, base: str, name: str) -> str:
+    return output_path(spark, name, location_key(base))
+
+
+def planning_inputs_load(spark: SparkSession, base: str) -> DataFrame:
+    return load_planning_inputs(spark, base, _work(spark, base, "inputs"))
+
+
+def sell_through_monthly_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merge every file of sell_through into the monthly table, one batch
+    per file; files merged before are skipped."""
+    table = _work(spark, base, "sell_through_monthly")
+    path = table_path(base, "sell_through")
+    for f in stm.batch_files(spark, path):
+        rows = spark.read.schema(SCHEMAS["sell_through"]).parquet(f)
+        stm.merge_sell_through(spark, table, rows, location_key(f))
+    return stm.monthly_table(spark, table)
+
+
+def sell_through_stream_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return streams.sell_through_monthly_stream(spark, base, _work(spark, base, "streams"))
+
+
+def stock_snapshot_stream(spark: SparkSession, base: str) -> DataFrame:
+    return streams.stock_snapshot_stream(spark, base, _work(spark, base, "streams"))
+
+
+def in_transit_stream(spark: SparkSession, base: str) -> DataFrame:
+    return streams.in_transit_stream(spark, base, _work(spark, base, "streams"), NATIONAL)
+
+
+def daily_planning_run(spark: SparkSession, base: str) -> DataFrame:
+    return run_day(spark, base, _work(spark, base, "daily"))
+
+
+def order_line_register(spark: SparkSession, base: str) -> DataFrame:
+    inp = load_inputs(spark, base)
+    register = _work(spark, base, "order_register")
+    for df, _, _, name in inp.feeds():
+        reg.upsert_feed(spark, register, df, name, f"{name}-{location_key(table_path(base, name))}")
+    return reg.read_register(spark, register)
+
+
+# ---- estimates ---------------------------------------------------------------
+
+def approx_active_skus(spark: SparkSession, base: str) -> DataFrame:
+    return est.approx_active_skus(load_inputs(spark, base).sell_through)
+
+
+def approx_quantity_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return est.approx_quantity_quantiles(load_inputs(spark, base).sell_through, NATIONAL.recent)
+
+
+def demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """October forecast learned from January to September."""
+    return est.demand_forecast(load_inputs(spark, base).sell_through, NATIONAL.previous_month,
+                               date(NATIONAL.as_of.year, 1, 1))

@@ -40,3 +40,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared output folder (`<checkpoint dir>/replenix/...`)."""
     root = spark.conf.get("replenix.output.dir", None) or os.path.join(checkpoint_root(spark), "replenix")
     return os.path.join(root, *parts)
+
+
+def location_key(path: str) -> str:
+    """Short stable name for an input location, so outputs of different
+    inputs never mix."""
+    import hashlib
+    tail = os.path.basename(os.path.normpath(path)) or "root"
+    return f"{tail}-{hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:10]}"

@@ -1,0 +1,133 @@
+"""Structured Streaming jobs.
+
+Each stream reads its source with a declared schema and keeps its progress
+and aggregation state in a checkpoint folder, so a restart resumes without
+losing or double-counting rows. Stateful aggregation runs at the finest
+additive grain (e.g. distributor, month, SKU), which Spark's state store
+supports in update mode; each micro-batch's updated keys are merged into a
+month- or date-partitioned table by `replenix.plans.monthly_table`, keyed by
+the micro-batch id, so a replayed batch replaces rather than adds. The final
+answer is a small aggregate of that table. Late rows need no watermark: they
+update the keys they belong to.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from replenix.functions import month_start, norm_key, parse_ymd
+from replenix.plans.monthly_table import merge_batch, read_table, replace_with_new
+from replenix.sources import SCHEMAS, table_path
+
+
+def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Stream a table's files. A table stored as a folder streams that folder
+    (new files arriving there are new data); a table stored as one file
+    streams the file from its folder."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    path = table_path(base, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(str(p.getParent()))
+    return reader.parquet(path)
+
+
+def _run_to_table(updates: DataFrame, table: str, keys: list[str], partition: str, cols: list[str],
+                  checkpoint: str, name: str) -> None:
+    """Run `updates` (a streaming aggregate in update mode) until the source
+    has no more data, merging each micro-batch into `table`."""
+    spark = updates.sparkSession
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(spark, table, batch, f"{name}-{batch_id}", keys, replace_with_new(keys, partition, cols),
+                    partition)
+
+    q = (updates.writeStream.outputMode("update").foreachBatch(sink)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def sell_through_monthly_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Monthly net quantity, SKUs sold and rows per distributor, kept current
+    from sell_through read as a stream."""
+    src = read_stream(spark, base, "sell_through").where(F.col("calendar_date").isNotNull())
+    per_sku = (
+        src.groupBy(norm_key("distributor_name").alias("distributor_name"), month_start("calendar_date").alias("month"),
+                    norm_key("product_id").alias("sku"))
+        .agg(F.sum("quantity").alias("net_qty"), F.count("quantity").alias("qty_rows"),
+             F.count(F.lit(1)).alias("rows"))
+    )
+    table = os.path.join(root, "sell_through_monthly_stream")
+    _run_to_table(per_sku, table, ["distributor_name", "sku"], "month", ["net_qty", "qty_rows", "rows"],
+                  os.path.join(root, "_checkpoints", "sell_through_monthly_stream"), "st")
+    t = read_table(spark, table)
+    return (
+        t.groupBy("distributor_name", "month")
+        .agg(F.sum("net_qty").alias("net_qty"),
+             F.count(F.when((F.col("qty_rows") > 0) & F.col("sku").isNotNull(), True)).alias("skus_sold"),
+             F.sum("rows").cast("bigint").alias("rows"))
+    )
+
+
+def stock_snapshot_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Latest stock snapshot per distributor, kept current from the stock
+    report read as a stream: its date, the on-hand quantity reported on that
+    date and the number of SKUs on it."""
+    src = read_stream(spark, base, "stock")
+    rows = (
+        src.where(norm_key("tagging") == "CURRENT STOCK")
+        .select(norm_key("distributor").alias("distributor"), parse_ymd("date").alias("stock_date"),
+                norm_key("prod_id").alias("sku"), "stock")
+        .where(F.col("stock_date").isNotNull())
+    )
+    per_sku = rows.groupBy("distributor", "stock_date", "sku") \
+        .agg(F.sum("stock").alias("on_hand"), F.count(F.lit(1)).alias("rows"))
+    table = os.path.join(root, "stock_snapshot_stream")
+    _run_to_table(per_sku, table, ["distributor", "sku"], "stock_date", ["on_hand", "rows"],
+                  os.path.join(root, "_checkpoints", "stock_snapshot_stream"), "stock")
+    t = read_table(spark, table)
+    latest = t.groupBy("distributor").agg(F.max("stock_date").alias("stock_date"))
+    return (
+        t.join(latest, ["distributor", "stock_date"])
+        .groupBy("distributor", "stock_date")
+        .agg(F.coalesce(F.sum("on_hand"), F.lit(0.0)).alias("on_hand"),
+             F.count_distinct("sku").alias("lines"))
+    )
+
+
+def land_stream(spark: SparkSession, base: str, name: str, landing: str, checkpoint: str) -> None:
+    """Copy a source table, read as a stream, into a landing table: each
+    micro-batch is written to its own folder (overwritten on replay)."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(landing, f"{name}.parquet", f"batch={batch_id}"))
+
+    q = (read_stream(spark, base, name).writeStream.foreachBatch(sink)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def in_transit_stream(spark: SparkSession, base: str, root: str, policy) -> DataFrame:
+    """Keep the reconciled in-transit report current as the five order feeds
+    and the stock report arrive as streams.
+
+    Each source lands in its own table; after the available data has landed,
+    the report is recomputed from the landing tables and written as the
+    as_of snapshot. Openness of a line depends on the latest stock date,
+    which later stock reports can move, so the report is re-derived rather
+    than patched line by line.
+    """
+    from replenix.plans.in_transit import write_in_transit_snapshot
+    from replenix.sources import FEEDS, load_inputs
+
+    landing = os.path.join(root, "landing")
+    for name in [n for n, _, _ in FEEDS] + ["stock"]:
+        land_stream(spark, base, name, landing, os.path.join(root, "_checkpoints", "land", name))
+    return write_in_transit_snapshot(spark, load_inputs(spark, landing), policy,
+                                     os.path.join(root, "in_transit"))
