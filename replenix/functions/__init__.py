@@ -11,10 +11,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing spaces, tabs and no-break spaces; keys arrive padded with
-# any of them. Java and RE2 both read \x{00A0} as the no-break space.
-EDGE_BLANKS = r"^[ \t\x{00A0}]+|[ \t\x{00A0}]+\z"
-
 # A stock date that reads as year-month-day: four-digit year, one- or
 # two-digit month and day.
 YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
@@ -32,9 +28,14 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters trimmed from both ends of keys: space, tab, no-break space.
+BLANKS = " \t\u00a0"
+
+
 def trim_blanks(c: str | Column) -> Column:
-    """Remove leading and trailing spaces, tabs and no-break spaces."""
-    return F.regexp_replace(col_of(c), EDGE_BLANKS, "")
+    """Remove leading and trailing spaces, tabs and no-break spaces
+    (a character-set trim, much cheaper per row than a regex)."""
+    return F.btrim(col_of(c), F.lit(BLANKS))
 
 
 def norm_key(c: str | Column) -> Column:

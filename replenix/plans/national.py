@@ -28,6 +28,7 @@ from replenix.operators import targets as tg
 from replenix.operators import transit as tr
 from replenix.operators.grid import distributor_product_grid, sku_policy_for_grid, with_keys
 from replenix.policy import NATIONAL, Policy
+from replenix.session import materialize
 from replenix.sources import Inputs
 
 REPORT_COLUMNS = [
@@ -151,7 +152,7 @@ class NationalPlan:
             "in_transit_stock_value": F.col("in_transit_stock_qty") * c,
             "total_stock_value": F.col("total_stock") * c,
         }).drop("_on", "_it", "_st", "_own", "national_stock_date")
-        return rp.weeks_of_inventory(f)
+        return materialize(rp.weeks_of_inventory(f), "national_stock_frame")
 
     @cached_property
     def buffer_frame(self) -> DataFrame:
@@ -163,7 +164,7 @@ class NationalPlan:
 
     @cached_property
     def grid_groups(self) -> DataFrame:
-        return self.grid.select("distributor_code", F.col("_bk").alias("brand"), "_dk").distinct()
+        return self.stock_frame.select("distributor_code", F.col("_bk").alias("brand"), "_dk").distinct()
 
     @cached_property
     def brand_targets(self) -> DataFrame:
@@ -192,7 +193,7 @@ class NationalPlan:
     # ---- launch quota ---------------------------------------------------
     @cached_property
     def contribution(self) -> DataFrame:
-        g = self.demand_frame.select("region", "distributor", "brand", F.col("last_month_st_qty").alias("m"))
+        g = self.stock_frame.select("region", "distributor", "brand", F.col("last_month_st_qty").alias("m"))
         return ln.contribution_share(g, self.policy.launch_brand)
 
     @cached_property

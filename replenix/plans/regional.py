@@ -24,6 +24,7 @@ from replenix.operators import stock as st
 from replenix.operators import transit as tr
 from replenix.operators.grid import distributor_product_grid, sku_policy_for_grid, with_keys
 from replenix.policy import REGIONAL, Policy
+from replenix.session import materialize
 from replenix.sources import Inputs
 
 REPORT_COLUMNS = [
@@ -132,7 +133,7 @@ class RegionalPlan:
             "in_transit_stock_value": F.col("in_transit_stock_qty") * c,
             "total_stock_value": F.col("total_stock") * c,
         }).drop("_on", "_it", "_tot")
-        return rp.weeks_of_inventory(f)
+        return materialize(rp.weeks_of_inventory(f), "regional_stock_frame")
 
     @cached_property
     def projection_frame(self) -> DataFrame:
@@ -154,7 +155,7 @@ class RegionalPlan:
 
     @cached_property
     def contribution(self) -> DataFrame:
-        g = self.demand_frame.select("region", "distributor", "brand", F.col("last_month_st_qty").alias("m"))
+        g = self.stock_frame.select("region", "distributor", "brand", F.col("last_month_st_qty").alias("m"))
         return ln.contribution_share(g, self.policy.launch_brand)
 
     @cached_property

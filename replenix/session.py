@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +49,14 @@ def location_key(path: str) -> str:
     import hashlib
     tail = os.path.basename(os.path.normpath(path)) or "root"
     return f"{tail}-{hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:10]}"
+
+
+def materialize(df, name: str = "frame"):
+    """Write `df` as parquet under the shared folder and continue from the
+    written copy: later branches read it instead of recomputing its lineage,
+    a lost executor does not send the work back to the raw inputs, and the
+    optimizer sees the copy's real size (so small copies are broadcast)."""
+    spark = df.sparkSession
+    path = output_path(spark, "frames", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -104,13 +104,34 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+# Per-process memo of checked file schemas, keyed by path and modification
+# time, so repeated reads of an unchanged input skip schema inference.
+_CHECKED: dict[tuple[str, int], T.StructType] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(p).getModificationTime())
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one input with its declared schema, after checking the file's."""
+    """Read one input with its declared schema, after checking the file's.
+
+    The file schema is inferred and checked once per path and modification
+    time; later reads pass that schema to the reader, which then needs no
+    footer reads at planning time.
+    """
     path = table_path(base, name)
     declared = SCHEMAS[name]
-    found = spark.read.parquet(path).schema
-    check_schema(name, found, declared)
-    df = spark.read.parquet(path)
+    key = (path, _modified(spark, path))
+    found = _CHECKED.get(key)
+    if found is None:
+        found = spark.read.parquet(path).schema
+        check_schema(name, found, declared)
+        _CHECKED[key] = found
+    df = spark.read.schema(found).parquet(path)
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
