@@ -551,3 +551,144 @@ def statements() -> dict[str, str]:
     """Job name -> its SQL statement, for every job that has one."""
     return {k.lower(): v for k, v in globals().items()
             if k.isupper() and not k.startswith("_") and isinstance(v, str) and k not in ("REMAP", "FEED_COLS")}
+
+
+# ---- the national plan's distributor x SKU frame, step by step ---------------
+
+_NATIONAL_FRAME = f"""
+{_STOCK_POSITION},
+{_SINCE},
+{_MONTHLY},
+g AS ({DISTRIBUTOR_PRODUCT_GRID}),
+gk AS (SELECT *, {nk('distributor')} AS dk, {nk('sku')} AS sk, {nk('brand')} AS bk FROM g),
+dem AS (SELECT distributor_name, sku,
+               CASE WHEN COUNT(*) FILTER (WHERE monthly_qty <> 0) = 0 THEN 0
+                    ELSE COALESCE(SUM(monthly_qty), 0) / COUNT(*) FILTER (WHERE monthly_qty <> 0) END AS am,
+               COALESCE(SUM(monthly_qty), 0) / 3.0 AS lm
+        FROM monthly GROUP BY 1, 2),
+pol AS (SELECT {nk('sku')} AS sk, rank, woi_standard AS std, supply_control_status_gt AS status FROM sku_policy),
+nat AS (SELECT MAX(current_stock_date) AS d FROM sd),
+f0 AS (
+  SELECT gk.*, pol.rank, pol.std + gk.lead_time_week AS woi_standard,
+         COALESCE({nk("COALESCE(pol.status, 'UNAVAILABLE')")} IN ('DISCONTINUED', 'STOP PO', 'OOS'), false) AS blocked,
+         COALESCE(dem.am, 0) AS avg_am, COALESCE(dem.lm, 0) AS lm_qty,
+         COALESCE(dem.am, 0) / 30 * 7 AS w_am, COALESCE(dem.lm, 0) / 30 * 7 AS w_lm,
+         COALESCE(pos.current_stock_qty, 0) AS ori, COALESCE(pos.in_transit_stock_qty, 0) AS it,
+         COALESCE(since.st_since_stock_date, 0) AS st, COALESCE(sd.current_stock_date, nat.d) AS used_stock_date
+  FROM gk LEFT JOIN pol ON gk.sk = pol.sk
+       LEFT JOIN dem ON gk.dk = dem.distributor_name AND gk.sk = dem.sku
+       LEFT JOIN pos ON gk.dk = pos.distributor AND gk.sk = pos.sku
+       LEFT JOIN since ON gk.dk = since.distributor AND gk.sk = since.sku
+       LEFT JOIN sd ON gk.dk = sd.distributor CROSS JOIN nat),
+f1 AS (
+  SELECT *, ori - st AS cur, ori - st + it AS total, ori + it AS s0,
+         CASE WHEN w_am = 0 THEN 0 ELSE (ori - st + it) / w_am END AS woi_am,
+         CASE WHEN w_lm = 0 THEN 0 ELSE (ori - st + it) / w_lm END AS woi_lm
+  FROM f0),
+f2 AS (
+  SELECT *,
+         CASE WHEN blocked OR woi_am >= woi_standard OR woi_standard IS NULL OR woi_standard = 0 OR w_am = 0 THEN 0
+              WHEN round(w_am * woi_standard - greatest(total, 0), 6) > 0
+              THEN ceil(round(w_am * woi_standard - greatest(total, 0), 6)) ELSE 0 END AS base_am,
+         CASE WHEN blocked OR woi_lm >= woi_standard OR woi_standard IS NULL OR woi_standard = 0 OR w_lm = 0 THEN 0
+              WHEN round(w_lm * woi_standard - greatest(total, 0), 6) > 0
+              THEN ceil(round(w_lm * woi_standard - greatest(total, 0), 6)) ELSE 0 END AS base_lm,
+         CASE WHEN used_stock_date IS NULL THEN NULL
+              ELSE greatest(DATE '2025-11-30' - used_stock_date, 0) END AS days_remaining
+  FROM f1),
+f3 AS (
+  SELECT *, ceil(round(lm_qty / 30 * days_remaining, 6)) AS consumption,
+         s0 - ceil(round(lm_qty / 30 * days_remaining, 6)) AS projected, w_lm * COALESCE(woi_standard, 0) AS required
+  FROM f2),
+frame AS (
+  SELECT *,
+         CASE WHEN blocked THEN 0
+              WHEN woi_standard IS NULL OR woi_standard = 0 OR w_lm = 0 THEN base_lm
+              WHEN required IS NULL OR projected IS NULL THEN NULL
+              ELSE greatest(required - projected, 0) END AS gap_lm
+  FROM f3)
+"""
+
+WEEKLY_RUN_RATE = f"""
+WITH {_NATIONAL_FRAME}
+SELECT distributor_code, sku, w_am AS avg_weekly_st_am_l3m_qty, w_am * price_for_store AS avg_weekly_st_am_l3m_val,
+       w_lm AS avg_weekly_st_lm_qty, w_lm * price_for_store AS avg_weekly_st_lm_val
+FROM frame
+"""
+
+COVER_TARGET_BY_SKU = f"WITH {_NATIONAL_FRAME} SELECT distributor_code, sku, rank, woi_standard FROM frame"
+
+DEPLETE_STOCK = f"""
+WITH {_NATIONAL_FRAME}
+SELECT distributor_code, sku, ori AS ori_current_stock_qty, ori * price_for_distri AS ori_current_stock_value,
+       st AS st_since_stock_date, cur AS current_stock_qty, cur * price_for_distri AS current_stock_value,
+       it AS in_transit_stock_qty, total AS total_stock, total * price_for_distri AS total_stock_value, used_stock_date
+FROM frame
+"""
+
+WEEKS_OF_INVENTORY = f"""
+WITH {_NATIONAL_FRAME}
+SELECT distributor_code, sku, total AS total_stock, woi_am AS current_woi_by_am_l3m, woi_lm AS current_woi_by_lm
+FROM frame
+"""
+
+GROUP_WEEKS_OF_INVENTORY = f"""
+WITH {_NATIONAL_FRAME}
+SELECT distributor_code, bk AS brand, SUM(total) AS total_stock,
+       SUM(total) / NULLIF(SUM(w_am), 0) AS dist_woi_am_l3m, SUM(total) / NULLIF(SUM(w_lm), 0) AS dist_woi_lm
+FROM frame GROUP BY 1, 2
+"""
+
+STOCK_DATE_WITH_FALLBACK = f"""
+WITH {_STOCK_DATES}, nat AS (SELECT MAX(current_stock_date) AS d FROM sd),
+g AS ({DISTRIBUTOR_PRODUCT_GRID})
+SELECT DISTINCT g.distributor_code, g.distributor, COALESCE(sd.current_stock_date, nat.d) AS used_stock_date,
+       (sd.current_stock_date IS NULL AND nat.d IS NOT NULL) AS is_fallback
+FROM g LEFT JOIN sd ON {nk('g.distributor')} = sd.distributor CROSS JOIN nat
+"""
+
+BASE_BUFFER = f"""
+WITH {_NATIONAL_FRAME}
+SELECT distributor_code, sku, base_am AS buffer_plan_by_am_l3m_qty, base_lm AS buffer_plan_by_lm_qty FROM frame
+"""
+
+MONTH_END_PROJECTION = f"""
+WITH {_NATIONAL_FRAME}
+SELECT distributor_code, sku, days_remaining, consumption AS expected_consumption_to_month_end,
+       projected AS projected_stock_end, required AS required_stock
+FROM frame
+"""
+
+GAP_BUFFER = f"""
+WITH {_NATIONAL_FRAME}
+SELECT distributor_code, sku, base_am AS buffer_plan_by_am_l3m_qty, gap_lm AS buffer_plan_by_lm_qty FROM frame
+"""
+
+_TARGETS = f"""
+g AS ({DISTRIBUTOR_PRODUCT_GRID}),
+groups AS (SELECT DISTINCT distributor_code, {nk('brand')} AS brand, {nk('distributor')} AS dk FROM g),
+t AS (SELECT distributor, brand, SUM(v) AS target_si
+      FROM ({_targets('SELL IN', '2025-10-01', '2025-10-31')}) GROUP BY 1, 2),
+bt AS (SELECT groups.distributor_code, groups.brand, groups.dk, t.target_si
+       FROM groups LEFT JOIN t ON groups.dk = t.distributor AND groups.brand = t.brand),
+pv AS ({PO_VALUE_MTD})
+"""
+
+BRAND_TARGETS = f"WITH {_TARGETS} SELECT distributor_code, brand, target_si FROM bt"
+
+TARGET_REMAINING = f"""
+WITH {_TARGETS}
+SELECT bt.distributor_code, bt.brand, bt.target_si, COALESCE(pv.order_val, 0) AS order_val,
+       CASE WHEN bt.target_si IS NULL THEN NULL ELSE greatest(bt.target_si - COALESCE(pv.order_val, 0), 0) END
+         AS target_remaining
+FROM bt LEFT JOIN pv ON bt.dk = pv.distributor_name AND bt.brand = pv.brand
+"""
+
+CONTRIBUTION_SHARE = f"""
+WITH {_NATIONAL_FRAME},
+c AS (SELECT {nk('region')} AS region, {nk('distributor')} AS distributor, SUM(lm_qty) AS contrib_qty
+      FROM frame WHERE strpos(upper(brand), 'KAVEX') > 0 GROUP BY 1, 2)
+SELECT region, distributor, contrib_qty, SUM(contrib_qty) OVER (PARTITION BY region) AS total_contrib,
+       contrib_qty / NULLIF(SUM(contrib_qty) OVER (PARTITION BY region), 0) AS contrib_ratio
+FROM c
+"""
