@@ -684,11 +684,57 @@ SELECT bt.distributor_code, bt.brand, bt.target_si, COALESCE(pv.order_val, 0) AS
 FROM bt LEFT JOIN pv ON bt.dk = pv.distributor_name AND bt.brand = pv.brand
 """
 
-CONTRIBUTION_SHARE = f"""
-WITH {_NATIONAL_FRAME},
+_CONTRIB = f"""
+{_NATIONAL_FRAME},
 c AS (SELECT {nk('region')} AS region, {nk('distributor')} AS distributor, SUM(lm_qty) AS contrib_qty
       FROM frame WHERE strpos(upper(brand), 'KAVEX') > 0 GROUP BY 1, 2)
+"""
+
+CONTRIBUTION_SHARE = f"""
+WITH {_CONTRIB}
 SELECT region, distributor, contrib_qty, SUM(contrib_qty) OVER (PARTITION BY region) AS total_contrib,
        contrib_qty / NULLIF(SUM(contrib_qty) OVER (PARTITION BY region), 0) AS contrib_ratio
 FROM c
 """
+
+SPLIT_LAUNCH_QUOTA = f"""
+WITH {_CONTRIB},
+share AS (SELECT region, distributor, contrib_qty / NULLIF(SUM(contrib_qty) OVER (PARTITION BY region), 0) AS r FROM c),
+q AS (SELECT {nk('region')} AS region, {nk('sku')} AS sku, SUM(allocation) AS allocation FROM launch_quota
+      WHERE calendar_date >= DATE '2025-11-01' AND calendar_date < DATE '2025-12-01' GROUP BY 1, 2)
+SELECT q.region, q.sku, share.distributor, q.allocation, share.r AS contrib_ratio,
+       round(round(q.allocation * share.r, 6)) AS allocation_per_dist
+FROM q JOIN share ON q.region = share.region
+"""
+
+REBALANCE_QUOTA = f"""
+WITH s AS ({SPLIT_LAUNCH_QUOTA}),
+o AS (SELECT distributor_name, sku, SUM(order_qty) AS ordered FROM ({LAUNCH_ORDERS}) GROUP BY 1, 2),
+r AS (SELECT s.*, s.allocation_per_dist - COALESCE(o.ordered, 0) AS r
+      FROM s LEFT JOIN o ON s.distributor = o.distributor_name AND s.sku = o.sku),
+pm AS (SELECT *, CASE WHEN r IS NULL THEN NULL ELSE greatest(r, 0) END AS plus,
+              CASE WHEN r IS NULL THEN NULL ELSE greatest(-r, 0) END AS minus FROM r),
+t AS (SELECT *, SUM(plus) OVER (PARTITION BY region, sku) AS P, SUM(minus) OVER (PARTITION BY region, sku) AS M FROM pm)
+SELECT region, sku, distributor,
+       CASE WHEN P < M THEN 0 WHEN plus > 0 THEN plus * (P - M) / P ELSE 0 END AS remaining_allocation_qty,
+       CASE WHEN P IS NULL OR M IS NULL THEN NULL ELSE greatest(P - M, 0) END AS remaining_allocation_qty_region
+FROM t
+"""
+
+RANK_ASSORTMENT = f"""
+WITH m AS (
+  SELECT {nk('distributor_name')} AS dn, {nk('product_id')} AS sk,
+         CAST(date_trunc('month', calendar_date) AS DATE) AS month, SUM(quantity) AS q
+  FROM sell_through WHERE calendar_date BETWEEN DATE '2025-08-01' AND DATE '2025-10-31' GROUP BY 1, 2, 3),
+a AS (SELECT dn, sk, CASE WHEN COUNT(*) FILTER (WHERE q <> 0) = 0 THEN 0
+                          ELSE COALESCE(SUM(q), 0) / COUNT(*) FILTER (WHERE q <> 0) END AS am FROM m GROUP BY 1, 2),
+g AS ({_grid(_CODES5[:3])}),
+r AS (SELECT g.distributor, g.sku, g.lead_time_week, COALESCE(a.am, 0) AS avg_am_qty,
+             ROW_NUMBER() OVER (PARTITION BY upper(g.distributor) ORDER BY COALESCE(a.am, 0) DESC, g.sku) AS assortment_rank
+      FROM g LEFT JOIN a ON {nk('g.distributor')} = a.dn AND {nk('g.sku')} = a.sk)
+SELECT distributor, sku, avg_am_qty, assortment_rank,
+       CASE WHEN assortment_rank <= 16 THEN 'Must Have SKU' WHEN assortment_rank <= 46 THEN 'Best Selling SKU'
+            WHEN assortment_rank <= 112 THEN 'Popular SKU' ELSE 'Others SKU' END AS tier,
+       CASE WHEN assortment_rank <= 16 THEN 8 WHEN assortment_rank <= 46 THEN 6 ELSE 4 END + lead_time_week AS woi_standard
+FROM r
+"""
