@@ -26,12 +26,16 @@ MISSED = 1e-12
 #: Sets below this size index whole segments and all their one-deletion neighbours instead.
 SMALL = 86
 
-SKETCH_BITS = 128
-#: A linked pair differs in 16 sketch bits on average, with a deviation under 4.
-SKETCH_LIMIT = 42
+SKETCH_BITS = 256
+#: Deviations above the mean up to which the number of differing sketch bits may be that of a linked pair.
+SKETCH_DEVIATIONS = 7
 
-#: Up to this many sets with one key are compared with each other, more with one of them first.
+#: Up to this many sets with one key are compared with each other, more with the most central first.
 SMALL_GROUP = 32
+#: Up to this many, those that no other is likely to be linked with are dropped at once.
+SEARCHED_GROUP = 2048
+
+PRINTS = [f"print_{i}" for i in range(SKETCH_BITS // 64)]
 
 
 @cache
@@ -92,7 +96,7 @@ def set_ids(hashes: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, n
 
 def sketches(hashes: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     """One bit of the smallest hash in each of SKETCH_BITS ranges. Every differing shingle changes one bit at most."""
-    cell = rows * SKETCH_BITS + (hashes >> np.uint64(57)).astype(np.int64)
+    cell = rows * SKETCH_BITS + (hashes >> np.uint64(56)).astype(np.int64)
     lowest = np.flatnonzero(np.diff(cell, prepend=-1))
     bits = np.zeros(n * SKETCH_BITS, dtype=np.uint8)
     bits[cell[lowest]] = texts.mixed(hashes[lowest]) & np.uint64(1)
@@ -134,11 +138,43 @@ def segment_keys(hashes: np.ndarray, rows: np.ndarray, band: np.ndarray) -> tupl
 
 
 def likely(sizes: np.ndarray, prints: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether sizes and sketches allow members a and b to be linked."""
-    x, y = sizes[a], sizes[b]
-    differing = np.bitwise_count(prints[a] ^ prints[b]).sum(axis=1)
-    most = (100 - PERCENT) * (x + y) // (100 + PERCENT)
-    return (100 * np.minimum(x, y) >= PERCENT * np.maximum(x, y)) & (differing <= np.minimum(most, SKETCH_LIMIT))
+    """Whether sizes and sketches allow members a and b to be linked.
+
+    Of the ranges that hold a shingle of either set, the share that the sets'
+    likeness leaves has different lowest ones, and half of those differ in
+    the bit.
+    """
+    x, y = sizes[a].astype(np.int64), sizes[b].astype(np.int64)
+    differing = np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)).sum(axis=1)
+    union = (x + y) * 100 / (100 + PERCENT)
+    mean = SKETCH_BITS * (1 - np.exp(-union / SKETCH_BITS)) * (100 - PERCENT) / 200
+    most = np.minimum((100 - PERCENT) * union / 100, mean + SKETCH_DEVIATIONS * np.sqrt(mean))
+    return (100 * np.minimum(x, y) >= PERCENT * np.maximum(x, y)) & (differing <= most)
+
+
+def central(prints: np.ndarray, members: np.ndarray) -> int:
+    """The member whose sketch is closest to the majority of all.
+
+    Copies that were changed in different places are less like each other
+    than like their original, which this finds if it's among them.
+    """
+    ones = np.zeros(SKETCH_BITS, dtype=np.int64)
+    for part in np.array_split(members, len(members) // 65536 + 1):
+        ones += np.unpackbits(prints[part].view(np.uint8), axis=1).sum(axis=0, dtype=np.int64)
+    middle = np.packbits(2 * ones > len(members)).view(np.uint64)
+    differing = np.bitwise_count(prints[members].view(np.uint64) ^ middle).sum(axis=1)
+    return int(members[np.argmin(differing)])
+
+
+def with_partners(sizes: np.ndarray, prints: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Which members of a group may be linked with another one."""
+    if len(members) > SEARCHED_GROUP:
+        return np.ones(len(members), dtype=bool)
+    found = []
+    for part in np.array_split(members, len(members) // 64 + 1):
+        ok = likely(sizes, prints, np.repeat(part, len(members)), np.tile(members, len(part)))
+        found.append(ok.reshape(len(part), len(members)).sum(axis=1) > 1)  # each is like itself
+    return np.concatenate(found)
 
 
 def keyed_sets(documents: DataFrame, n: int) -> DataFrame:
@@ -169,9 +205,8 @@ def keyed_sets(documents: DataFrame, n: int) -> DataFrame:
                 part[run],
                 {
                     "sets": ids[row],
-                    "sizes": sizes[row],
-                    "print_a": prints[row, 0],
-                    "print_b": prints[row, 1],
+                    "sizes": sizes[row].astype(np.int32),
+                    **{name: prints[row, i] for i, name in enumerate(PRINTS)},
                     "n_keys": np.diff(np.append(run, len(rows))).astype(np.int32),
                 },
             )
@@ -180,8 +215,9 @@ def keyed_sets(documents: DataFrame, n: int) -> DataFrame:
 
     return documents.select("text").mapInArrow(
         spread,
-        "part int, sets array<bigint>, sizes array<bigint>, print_a array<bigint>, print_b array<bigint>,"
-        " n_keys array<int>, keys array<int>",
+        "part int, sets array<bigint>, sizes array<int>, "
+        + "".join(f"{name} array<bigint>, " for name in PRINTS)
+        + "n_keys array<int>, keys array<int>",
     )
 
 
@@ -196,18 +232,15 @@ def candidates(parcelled: DataFrame, n: int) -> DataFrame:
         if not held:
             return
         part = held[0].column("part")[0].as_py()
-        names = ("sets", "sizes", "print_a", "print_b", "n_keys", "keys")
-        sets, sizes, print_a, print_b, n_keys, keys = (texts.flat(held, c) for c in names)
+        sets, sizes, n_keys, keys = (texts.flat(held, c) for c in ("sets", "sizes", "n_keys", "keys"))
+        prints = np.stack([texts.flat(held, c) for c in PRINTS], axis=1)
         del held
         member = np.repeat(np.arange(len(sets)), n_keys)
-        # the smallest scrambled id is every large group's first member, so that many groups have the same
-        order = np.lexsort((texts.mixed(sets)[member], keys))
+        order = np.lexsort((sets[member], keys))
         keys, member = keys[order], member[order]
         new = np.append(True, (np.diff(keys) != 0) | (np.diff(sets[member]) != 0))
         keys, member = keys[new], member[new]
-        begin = np.flatnonzero(np.append(True, np.diff(keys) != 0))
-        size = np.diff(np.append(begin, len(keys)))
-        prints = np.stack((print_a, print_b), axis=1)
+        size = np.diff(np.append(np.flatnonzero(np.append(True, np.diff(keys) != 0)), len(keys)))
         in_small = np.repeat(size <= SMALL_GROUP, size)
         found = []
         for step in range(1, SMALL_GROUP):
@@ -218,24 +251,23 @@ def candidates(parcelled: DataFrame, n: int) -> DataFrame:
             ok = likely(sizes, prints, a, b)
             found.append(np.stack((sets[a[ok]], sets[b[ok]]), axis=1))
         large = np.flatnonzero(~in_small)
-        a, b = np.repeat(member[begin], size)[large], member[large]
-        ok = likely(sizes, prints, a, b) & (sets[a] != sets[b])
-        found.append(np.stack((sets[a[ok]], sets[b[ok]]), axis=1))
+        groups = np.split(member[large], np.flatnonzero(np.diff(keys[large])) + 1) if len(large) else []
+        for group in groups:
+            a = np.full(len(group), central(prints, group))
+            ok = likely(sizes, prints, a, group) & (sets[a] != sets[group])
+            found.append(np.stack((sets[a[ok]], sets[group[ok]]), axis=1))
         pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
         yield from _rows(pairs[:, 0], b=pairs[:, 1])
-        if len(large):
-            yield from _rows(
-                sets[b],
-                bucket=keys[large].astype(np.int64) << 32 | part,
-                size=sizes[b],
-                print_a=print_a[b],
-                print_b=print_b[b],
-            )
+        kept = np.concatenate([with_partners(sizes, prints, g) for g in groups]) if groups else large
+        if len(groups) and kept.any():
+            own, bucket = member[large[kept]], keys[large[kept]].astype(np.int64) << 32 | part
+            own_prints = {name: prints[own, i] for i, name in enumerate(PRINTS)}
+            yield from _rows(sets[own], bucket=bucket, size=sizes[own].astype(np.int64), **own_prints)
 
     return texts.deal(parcelled, n).mapInArrow(pair, FOUND)
 
 
-FOUND = "a bigint, b bigint, bucket bigint, size bigint, print_a bigint, print_b bigint"
+FOUND = ", ".join(f"{name} bigint" for name in ("a", "b", "bucket", "size", *PRINTS))
 
 
 def _rows(a: np.ndarray, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -251,7 +283,7 @@ def across(members: DataFrame, known: DataFrame, n: int) -> DataFrame:
     members: rows of candidates() with a bucket; known: node, component.
     """
     placed = members.join(known, members["a"] == known["node"], "left")
-    placed = placed.select("a", "bucket", "size", "print_a", "print_b", F.coalesce("component", "a").alias("component"))
+    placed = placed.select("a", "bucket", "size", *PRINTS, F.coalesce("component", "a").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
     open_ = placed.join(mixed.select("bucket"), "bucket", "left_semi").repartition(n, "bucket")
 
@@ -261,7 +293,7 @@ def across(members: DataFrame, known: DataFrame, n: int) -> DataFrame:
             return
         held = held.sort_by([("bucket", "ascending"), ("component", "ascending")])
         bucket, sets, sizes, component = (held[c].to_numpy() for c in ("bucket", "a", "size", "component"))
-        prints = np.stack((held["print_a"].to_numpy(), held["print_b"].to_numpy()), axis=1)
+        prints = np.stack([held[c].to_numpy() for c in PRINTS], axis=1)
         edges = np.flatnonzero(np.append(True, np.diff(bucket) != 0))
         for begin, end in zip(edges, np.append(edges[1:], len(bucket)), strict=True):
             cuts = begin + np.flatnonzero(np.append(True, np.diff(component[begin:end]) != 0))
