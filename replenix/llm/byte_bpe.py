@@ -167,7 +167,7 @@ def read_ranks(text: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, text.splitlines()) if token}
 
 
-class _Numbers(dict):
+class Numbers(dict):
     """Numbers new keys in the order in which they come."""
 
     def __missing__(self, key: str) -> int:
@@ -192,7 +192,7 @@ def encode_and_decode(
         import regex
 
         vocabulary, split = Vocabulary(read_ranks(definition)), regex.compile(PATTERN).findall
-        numbers, rows, keys, size = _Numbers(), [], [], 0
+        numbers, rows, keys, size = Numbers(), [], [], 0
 
         def finished() -> pa.RecordBatch:
             ids, counts = vocabulary.encode([w.encode() for w in numbers])
@@ -216,7 +216,7 @@ def encode_and_decode(
                 size += len(text or "")
             if len(numbers) >= GATHERED_WORDS or size >= GATHERED_BYTES:
                 yield finished()
-                numbers, rows, keys, size = _Numbers(), [], [], 0
+                numbers, rows, keys, size = Numbers(), [], [], 0
         if rows:
             yield finished()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +13,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from replenix.llm import texts
+from replenix.llm.byte_bpe import Numbers, gathered
 
-ENCODED_BYTES = 1 << 20
+#: Distinct words whose ids a task keeps before it starts anew.
+KEPT_WORDS = 500_000
 
 SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -45,6 +48,39 @@ def pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
     return row[order], start[order], size[order]
 
 
+class WordEncoder:
+    """Ids of texts for tokenizers whose tokens never cross white space: each distinct word is encoded once."""
+
+    def __init__(self, definition: str) -> None:
+        from tokenizers import Tokenizer
+
+        self.model = Tokenizer.from_str(definition)
+        self.model.encode_special_tokens = True
+        self._start_anew()
+
+    def _start_anew(self) -> None:
+        self.numbers, self.ids, self.counts = Numbers(), np.empty(0, "<u4"), np.empty(0, np.int64)
+
+    def _learn(self, words: list[bytes]) -> None:
+        ids, counts = [self.ids], [self.counts]
+        for at in range(0, len(words), 8192):
+            part = [w.decode() for w in words[at : at + 8192]]
+            found = [e.ids for e in self.model.encode_batch(part, add_special_tokens=False)]
+            counts.append(np.array([len(x) for x in found], dtype=np.int64))
+            ids.append(np.array([i for x in found for i in x], dtype="<u4"))
+        self.ids, self.counts = np.concatenate(ids), np.concatenate(counts)
+
+    def encode(self, rows: list[str]) -> list[np.ndarray]:
+        if len(self.numbers) > KEPT_WORDS:
+            self._start_anew()
+        known = len(self.numbers)
+        split = [t.encode().split() for t in rows]  # at ASCII white space
+        words = [np.fromiter(map(self.numbers.__getitem__, w), np.int64, len(w)) for w in split]
+        self._learn(list(islice(self.numbers, known, None)))
+        begins = np.cumsum(self.counts) - self.counts
+        return [self.ids[gathered(begins[w], self.counts[w])] for w in words]
+
+
 class Bins:
     """Open sequences of one worker. Class k takes pieces of capacity / k tokens, k to a sequence."""
 
@@ -102,7 +138,8 @@ def pack(
     a shuffle; what its classes have left at the end forms shorter sequences
     with a power of two of tokens. `capacity` must be a power of two.
     Null and empty texts have `end_id` alone. Repeated rows and null ids are
-    packed like any other; other columns are ignored. `with_ids` adds the
+    packed like any other; other columns are ignored. `tokenizer` is the path
+    of a tokenizers file whose tokens don't cross white space. `with_ids` adds the
     pieces' ids as column `ids`. ids_crc32 is that of little-endian unsigned
     32-bit ids.
     """
@@ -111,16 +148,12 @@ def pack(
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(definition)
-        model.encode_special_tokens = True
+        encoder = WordEncoder(definition)
         bins = Bins(capacity, TaskContext.get().partitionId() << 40)
         names = [f.strip().split()[0] for f in SCHEMA.split(",")] + ["ids"] * with_ids
-        for block in texts.blocks(batches, size=ENCODED_BYTES):
-            encoded = model.encode_batch([t or "" for t in block.column("text").to_pylist()], add_special_tokens=False)
-            ids = [np.array([*e.ids, end_id], dtype="<u4") for e in encoded]
-            del encoded
+        for block in texts.blocks(batches):
+            encoded = encoder.encode([t or "" for t in block.column("text").to_pylist()])
+            ids = [np.append(x, np.array(end_id, dtype="<u4")) for x in encoded]
             lengths = np.array([len(x) for x in ids], dtype=np.int64)
             row, start, size = pieces(lengths, capacity)
             cuts = [ids[r][s : s + n] for r, s, n in zip(row.tolist(), start.tolist(), size.tolist(), strict=True)]
