@@ -242,7 +242,7 @@ def candidates(parcelled: DataFrame, n: int) -> DataFrame:
         keys, member = keys[new], member[new]
         size = np.diff(np.append(np.flatnonzero(np.append(True, np.diff(keys) != 0)), len(keys)))
         in_small = np.repeat(size <= SMALL_GROUP, size)
-        found = []
+        found = [np.empty((0, 2), dtype=np.int64)]
         for step in range(1, SMALL_GROUP):
             at = np.flatnonzero((keys[:-step] == keys[step:]) & in_small[:-step])
             if not len(at):
@@ -340,8 +340,8 @@ def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     union; component_id is the smallest id that links lead to. n_links counts
     the other sets that were found to be linked with the document's own.
     Documents without words, null texts included, have n_shingles 0 and are
-    linked with nothing. Repeated rows are kept. Null ids take part in links,
-    but a component of null ids alone has none. Other columns are ignored.
+    linked with nothing. Repeated rows are kept. A set that only rows with null
+    ids have is linked with nothing. Other columns are ignored.
 
     Equal sets count once. Every band of set sizes splits all shingles into
     segments by hash; sets that have an equal segment there, or small sets
