@@ -27,29 +27,29 @@ from replenix.plans import sell_through_monthly as stm
 from replenix.plans.daily_run import daily_planning_run as run_day
 from replenix.plans.national import NationalPlan
 from replenix.plans.regional import RegionalPlan
-from replenix.policy import NATIONAL, REGIONAL
-from replenix.session import location_key, output_path
+from replenix.policy import NATIONAL, REGIONAL, Policy
+from replenix.session import content_key, location_key, output_path
 from replenix.sources import SCHEMAS, load_inputs, table_path
 from replenix.sources.load import load_planning_inputs
 
 
-def _national(spark: SparkSession, base: str) -> NationalPlan:
-    return NationalPlan(load_inputs(spark, base), NATIONAL)
+def _national(spark: SparkSession, base: str, policy: Policy = NATIONAL) -> NationalPlan:
+    return NationalPlan(load_inputs(spark, base), policy)
 
 
-def _regional(spark: SparkSession, base: str) -> RegionalPlan:
-    return RegionalPlan(load_inputs(spark, base), REGIONAL)
+def _regional(spark: SparkSession, base: str, policy: Policy = REGIONAL) -> RegionalPlan:
+    return RegionalPlan(load_inputs(spark, base), policy)
 
 
 # ---- in-transit report -------------------------------------------------------
 
-def in_transit_report(spark: SparkSession, base: str) -> DataFrame:
+def in_transit_report(spark: SparkSession, base: str, policy: Policy = NATIONAL) -> DataFrame:
     """Reconciled open order lines, written as the as_of snapshot of the
     in-transit table (replacing an earlier run for the same as_of); stock rows
     whose date text cannot be read are written beside it."""
     from replenix.plans.in_transit import write_in_transit_snapshot
-    return write_in_transit_snapshot(spark, load_inputs(spark, base), NATIONAL,
-                                     output_path(spark, "in_transit"))
+    return write_in_transit_snapshot(spark, load_inputs(spark, base), policy,
+                                     _work(spark, base, "in_transit"))
 
 
 def stacked_order_feeds(spark: SparkSession, base: str) -> DataFrame:
@@ -299,8 +299,8 @@ def sell_through_potential(spark: SparkSession, base: str) -> DataFrame:
         "st_potential_by_lm_qty", "st_potential_by_lm_val")
 
 
-def stock_analysis(spark: SparkSession, base: str) -> DataFrame:
-    return _national(spark, base).report()
+def stock_analysis(spark: SparkSession, base: str, policy: Policy = NATIONAL) -> DataFrame:
+    return _national(spark, base, policy).report()
 
 
 # ---- regional plan -----------------------------------------------------------
@@ -326,8 +326,8 @@ def round_to_unit(spark: SparkSession, base: str) -> DataFrame:
         "buffer_plan_by_lm_qty", "buffer_plan_by_am_l3m_qty_adj", "buffer_plan_by_lm_qty_adj")
 
 
-def po_suggestion(spark: SparkSession, base: str) -> DataFrame:
-    return _regional(spark, base).report()
+def po_suggestion(spark: SparkSession, base: str, policy: Policy = REGIONAL) -> DataFrame:
+    return _regional(spark, base, policy).report()
 
 
 def stockout_risk(spark: SparkSession, base: str) -> DataFrame:
@@ -483,7 +483,7 @@ def reservation_suffix_groups(spark: SparkSession, base: str) -> DataFrame:
 # ---- persisted tables, streams and the daily run -----------------------------
 
 def _work(spark: SparkSession, base: str, name: str) -> str:
-    return output_path(spark, name, location_key(base))
+    return output_path(spark, name, location_key(spark, base))
 
 
 def planning_inputs_load(spark: SparkSession, base: str) -> DataFrame:
@@ -497,7 +497,7 @@ def sell_through_monthly_upsert(spark: SparkSession, base: str) -> DataFrame:
     path = table_path(base, "sell_through")
     for f in stm.batch_files(spark, path):
         rows = spark.read.schema(SCHEMAS["sell_through"]).parquet(f)
-        stm.merge_sell_through(spark, table, rows, location_key(f))
+        stm.merge_sell_through(spark, table, rows, content_key(spark, f), location_key(spark, f))
     return stm.monthly_table(spark, table)
 
 
@@ -513,15 +513,16 @@ def in_transit_stream(spark: SparkSession, base: str) -> DataFrame:
     return streams.in_transit_stream(spark, base, _work(spark, base, "streams"), NATIONAL)
 
 
-def daily_planning_run(spark: SparkSession, base: str) -> DataFrame:
-    return run_day(spark, base, _work(spark, base, "daily"))
+def daily_planning_run(spark: SparkSession, base: str, national: Policy = NATIONAL,
+                       regional: Policy = REGIONAL) -> DataFrame:
+    return run_day(spark, base, _work(spark, base, "daily"), national, regional)
 
 
 def order_line_register(spark: SparkSession, base: str) -> DataFrame:
     inp = load_inputs(spark, base)
     register = _work(spark, base, "order_register")
     for df, _, _, name in inp.feeds():
-        reg.upsert_feed(spark, register, df, name, f"{name}-{location_key(table_path(base, name))}")
+        reg.upsert_feed(spark, register, df, name, f"{name}-{content_key(spark, table_path(base, name))}")
     return reg.read_register(spark, register)
 
 

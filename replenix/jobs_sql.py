@@ -434,12 +434,13 @@ FROM q LEFT JOIN o ON q.region = o.region AND q.sku = o.sku AND q.month = o.mont
 STOCK_VALUE_BY_REGION = f"""
 WITH {_REGION},
 r AS (SELECT {nk('distributor')} AS dk, {nk('prod_id')} AS sk, {ymd('date')} AS d, stock FROM stock
-      WHERE {nk('tagging')} = 'CURRENT STOCK' AND stock IS NOT NULL AND {ymd('date')} IS NOT NULL),
+      WHERE {nk('tagging')} = 'CURRENT STOCK' AND {ymd('date')} IS NOT NULL),
 l AS (SELECT dk, MAX(d) AS d FROM r GROUP BY 1),
 pr AS (SELECT {nk('sku')} AS sk, MIN({nk('brand')}) AS brand, MAX(price_for_distri) AS p FROM products GROUP BY 1)
 SELECT COALESCE(reg.region, 'UNASSIGNED') AS region, COALESCE(pr.brand, 'UNKNOWN') AS brand,
        SUM(r.stock) AS on_hand_qty, SUM(r.stock * COALESCE(pr.p, 0)) AS on_hand_value
 FROM r JOIN l ON r.dk = l.dk AND r.d = l.d LEFT JOIN reg ON r.dk = reg.dk LEFT JOIN pr ON r.sk = pr.sk
+WHERE r.stock IS NOT NULL
 GROUP BY 1, 2
 """
 

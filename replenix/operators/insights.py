@@ -214,13 +214,13 @@ def launch_sku_uptake(quota: DataFrame, po: DataFrame) -> DataFrame:
 
 def stock_value_by_region(stock: DataFrame, distributors: DataFrame, products: DataFrame) -> DataFrame:
     rows = (
-        stock.where((norm_key("tagging") == "CURRENT STOCK") & F.col("stock").isNotNull())
+        stock.where(norm_key("tagging") == "CURRENT STOCK")
         .select(norm_key("distributor").alias("_dk"), norm_key("prod_id").alias("_sk"),
                 parse_ymd("date").alias("_d"), "stock")
         .where(F.col("_d").isNotNull())
     )
     latest = rows.groupBy("_dk").agg(F.max("_d").alias("_d"))
-    counted = rows.join(latest, ["_dk", "_d"])
+    counted = rows.join(latest, ["_dk", "_d"]).where(F.col("stock").isNotNull())
     price = products.groupBy(norm_key("sku").alias("_sk")).agg(F.min(norm_key("brand")).alias("_brand"),
                                                                F.max("price_for_distri").alias("_p"))
     per = counted.groupBy("_dk", "_sk").agg(F.sum("stock").alias("_q"))

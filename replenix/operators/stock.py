@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replenix.functions import norm_key, unreadable_date
-from replenix.operators.transit import national_stock_date
 from replenix.policy import Policy
 
 
@@ -60,27 +59,22 @@ def sales_since_snapshot(sales: DataFrame, stock_dates: DataFrame, policy: Polic
     """Launch-brand sell-through after each distributor's stock date, up to
     as_of, per normalised distributor and SKU.
 
-    The date bound that needs no join (<= as_of) and the brand test reach the
-    scan. The stock dates (one row per branch) are joined before aggregating:
-    adaptive execution broadcasts them once their measured size is small, so
-    the sales are never shuffled by distributor, and the sum aggregates
-    partially on the map side. Should they grow past the broadcast limit, the
-    sort-merge join that replaces it has its hot branch split by skew handling.
+    Sales are summed by distributor, SKU and day before the stock dates are
+    joined, so a large branch's rows are combined where they are read and its
+    sums are spread over all tasks. Days up to the oldest stock date are left
+    out before that.
     """
-    rows = (
-        sales.where((norm_key("brand") == policy.launch_brand) & (F.col("calendar_date") <= F.lit(policy.as_of)))
-        .select(norm_key("distributor_name").alias("distributor"), norm_key("product_id").alias("sku"),
-                "calendar_date", "quantity")
+    oldest = stock_dates.agg(F.min("current_stock_date")).scalar()
+    daily = (
+        sales.where((norm_key("brand") == policy.launch_brand) & (F.col("calendar_date") <= F.lit(policy.as_of))
+                    & (F.col("calendar_date") > oldest))
+        .groupBy(norm_key("distributor_name").alias("distributor"), norm_key("product_id").alias("sku"),
+                 "calendar_date")
+        .agg(F.sum("quantity").alias("quantity"))
     )
     return (
-        rows.join(stock_dates, "distributor")
+        daily.join(stock_dates, "distributor")
         .where(F.col("calendar_date") > F.col("current_stock_date"))
         .groupBy("distributor", "sku")
         .agg(F.sum("quantity").alias("st_since_stock_date"))
     )
-
-
-def used_stock_dates(stock_dates: DataFrame) -> DataFrame:
-    """Each distributor's stock date with the national latest attached, for
-    the fallback used where a planned branch has no date of its own."""
-    return stock_dates.crossJoin(F.broadcast(national_stock_date(stock_dates)))

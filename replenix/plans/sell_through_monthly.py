@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replenix.functions import month_start, norm_key
-from replenix.plans.monthly_table import add_measures, merge_batch, read_table
+from replenix.plans.monthly_table import add_measures, is_merged, merge_batch, merged_before, read_table
 
 KEYS = ["distributor_name", "sku"]
 COLUMNS = ["distributor_name", "sku", "month", "net_qty", "row_count"]
@@ -29,7 +29,13 @@ def monthly_batch(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_sell_through(spark: SparkSession, table: str, rows: DataFrame, batch_id: str) -> bool:
+def merge_sell_through(spark: SparkSession, table: str, rows: DataFrame, batch_id: str,
+                       location: str | None = None) -> bool:
+    """Merge one batch. `location` begins the ids of all batches from the same
+    file. As sums can't be taken back, a file that was replaced after it was
+    merged raises an error."""
+    if location and not is_merged(spark, table, batch_id) and merged_before(spark, table, location):
+        raise ValueError(f"{location} was merged before with other content; build the table anew")
     return merge_batch(spark, table, monthly_batch(rows), batch_id, KEYS,
                        add_measures(KEYS, "month", ["net_qty", "row_count"]))
 

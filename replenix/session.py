@@ -43,12 +43,24 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
-def location_key(path: str) -> str:
+def location_key(spark: SparkSession, path: str) -> str:
     """Short stable name for an input location, so outputs of different
-    inputs never mix."""
+    inputs never mix. The location is qualified by its file system, so it has
+    the same name from any working directory and with or without a scheme."""
     import hashlib
-    tail = os.path.basename(os.path.normpath(path)) or "root"
-    return f"{tail}-{hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:10]}"
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{p.getName() or 'root'}-{hashlib.sha1(fs.makeQualified(p).toString().encode()).hexdigest()[:10]}"
+
+
+def content_key(spark: SparkSession, path: str) -> str:
+    """location_key() of a file or folder with the length and time of change
+    of what it holds, so that a replaced input counts as new."""
+    import hashlib
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in fs.listStatus(p))
+    return f"{location_key(spark, path)}-{hashlib.sha1('|'.join(found).encode()).hexdigest()[:10]}"
 
 
 def materialize(df, name: str = "frame"):

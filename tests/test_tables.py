@@ -5,10 +5,14 @@ import os
 import tempfile
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
+from replenix.operators.insights import stock_value_by_region
 from replenix.plans import order_register as reg
 from replenix.plans import sell_through_monthly as stm
+from replenix.plans.in_transit import write_snapshot
+from replenix.session import content_key, location_key
 from replenix.streaming import sell_through_monthly_stream
 from replenix.sources import SCHEMAS
 
@@ -95,3 +99,62 @@ def test_stream_restart_resumes_without_double_counting(spark):
     assert r[("BRANCH A", date(2025, 9, 1))] == (None, 0, 1)
     assert r[("BRANCH B", date(2025, 9, 1))] == (8.0, 1, 2)
     assert_same_rows(again.toPandas(), got.toPandas())
+
+
+def _batch(spark, quantity):
+    return spark.createDataFrame([("BRANCH A", "KVX-1", "KAVEX", date(2025, 8, 3), quantity)], SCHEMA)
+
+
+def test_staged_batch_is_published_before_the_next_one(spark):
+    """A run stops after staging b1; b2 comes before b1 is tried again."""
+    table = tempfile.mkdtemp(prefix="monthly-")
+    stm.merge_sell_through(spark, table, _batch(spark, 1.0), "b0")
+    staged = stm.monthly_batch(_batch(spark, 10.0)).withColumn("net_qty", F.lit(11.0)) \
+        .withColumn("row_count", F.lit(2).cast("long"))
+    staged.write.parquet(os.path.join(table, "_staging", "b1"))
+    stm.merge_sell_through(spark, table, _batch(spark, 100.0), "b2")
+    assert not stm.merge_sell_through(spark, table, _batch(spark, 10.0), "b1")
+    assert [(r.net_qty, r.row_count) for r in stm.monthly_table(spark, table).collect()] == [(111.0, 3)]
+
+
+def test_empty_first_batch_does_no_harm(spark):
+    table = tempfile.mkdtemp(prefix="monthly-")
+    stm.merge_sell_through(spark, table, _batch(spark, None), "b0")
+    assert stm.monthly_table(spark, table).count() == 0
+    stm.merge_sell_through(spark, table, _batch(spark, 3.0), "b1")
+    assert [r.net_qty for r in stm.monthly_table(spark, table).collect()] == [3.0]
+
+
+def test_locations_do_not_depend_on_the_working_folder(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="input-")
+    name = location_key(spark, f"file://{folder}")
+    monkeypatch.chdir(folder)
+    assert location_key(spark, folder) == location_key(spark, f"file:{folder}") == name
+
+
+def test_replaced_file_is_not_ignored(spark):
+    folder, table = tempfile.mkdtemp(prefix="input-"), tempfile.mkdtemp(prefix="monthly-")
+    path = os.path.join(folder, "sales.parquet")
+    _batch(spark, 1.0).write.parquet(path)
+    stm.merge_sell_through(spark, table, _batch(spark, 1.0), content_key(spark, path), location_key(spark, path))
+    _batch(spark, 1.0).union(_batch(spark, 2.0)).write.mode("overwrite").parquet(path)
+    with pytest.raises(ValueError, match="merged before"):
+        stm.merge_sell_through(spark, table, _batch(spark, 2.0), content_key(spark, path), location_key(spark, path))
+
+
+def test_empty_snapshot_replaces_an_earlier_one(spark):
+    path, day = os.path.join(tempfile.mkdtemp(prefix="snapshot-"), "report"), date(2025, 11, 20)
+    rows = spark.createDataFrame([(1,), (2,)], "line int")
+    assert write_snapshot(rows, path, day).count() == 2
+    assert write_snapshot(rows.where("line > 5"), path, day).count() == 0
+    assert write_snapshot(rows, path, date(2025, 11, 21)).count() == 2
+    assert spark.read.parquet(path).select("as_of").distinct().count() == 1
+
+
+def test_value_counts_the_latest_snapshot_even_without_quantities(spark):
+    stock = spark.createDataFrame([("A", "S", "CURRENT STOCK", "2025-11-01", 5.0),
+                                   ("A", "S", "CURRENT STOCK", "2025-11-09", None)],
+                                  "distributor string, prod_id string, tagging string, date string, stock double")
+    distributors = spark.createDataFrame([("A", "WEST", "Active")], "distributor string, region string, status string")
+    products = spark.createDataFrame([("S", "KAVEX", 2.0)], "sku string, brand string, price_for_distri double")
+    assert stock_value_by_region(stock, distributors, products).count() == 0
