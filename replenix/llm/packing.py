@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import islice
@@ -48,14 +49,18 @@ def pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
     return row[order], start[order], size[order]
 
 
+_WORD_END = re.compile(rb"([A-Za-z])(?=[.,])")
+
+
 class WordEncoder:
-    """Ids of texts for tokenizers whose tokens never cross white space: each distinct word is encoded once."""
+    """Ids of texts for tokenizers that split at white space and between letters and punctuation.
 
-    def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
+    Each distinct word is encoded once, apart from a full stop or comma after it.
+    """
 
-        self.model = Tokenizer.from_str(definition)
-        self.model.encode_special_tokens = True
+    def __init__(self, definition: str) -> None:
+        self.model = texts.load_tokenizer(definition)
+        self.uncased = '"Lowercase"' in definition
         self._start_anew()
 
     def _start_anew(self) -> None:
@@ -74,7 +79,8 @@ class WordEncoder:
         if len(self.numbers) > KEPT_WORDS:
             self._start_anew()
         known = len(self.numbers)
-        split = [t.encode().split() for t in rows]  # at ASCII white space
+        data = [t.encode().lower() if self.uncased else t.encode() for t in rows]  # ASCII letters only
+        split = [_WORD_END.sub(rb"\1 ", t).split() for t in data]  # at ASCII white space
         words = [np.fromiter(map(self.numbers.__getitem__, w), np.int64, len(w)) for w in split]
         self._learn(list(islice(self.numbers, known, None)))
         begins = np.cumsum(self.counts) - self.counts
@@ -139,7 +145,7 @@ def pack(
     with a power of two of tokens. `capacity` must be a power of two.
     Null and empty texts have `end_id` alone. Repeated rows and null ids are
     packed like any other; other columns are ignored. `tokenizer` is the path
-    of a tokenizers file whose tokens don't cross white space. `with_ids` adds the
+    of a tokenizers file that WordEncoder can use. `with_ids` adds the
     pieces' ids as column `ids`. ids_crc32 is that of little-endian unsigned
     32-bit ids.
     """

@@ -7,12 +7,17 @@ feed and carriage return; 64-bit hashes stand for words and word sequences.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 BLOCK_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -131,6 +136,16 @@ def flat(batches: Iterable[pa.RecordBatch], column: str) -> np.ndarray:
     return np.concatenate(values) if values else np.empty(0, np.int64)
 
 
+def load_tokenizer(definition: str) -> Tokenizer:
+    """Tokenizer that takes the strings of special tokens as ordinary text and leaves other cores to other tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_str(definition)
+    model.encode_special_tokens = True
+    return model
+
+
 def partitions(spark: SparkSession) -> int:
     """Number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -69,10 +69,7 @@ def token_counts(
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(definition)
-        model.encode_special_tokens = True
+        model = texts.load_tokenizer(definition)
         for block in texts.blocks(batches, size=ENCODED_BYTES):
             rows = [t or "" for t in block.column("text").to_pylist()]
             starts = [np.asarray(sections(t), dtype=np.int64) for t in rows]
