@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replenix.llm import texts
+from replenix.llm.byte_bpe import gathered
 from replenix.llm.components import components
 from replenix.llm.store import stored
 
@@ -34,6 +35,8 @@ SKETCH_DEVIATIONS = 7
 SMALL_GROUP = 32
 #: Up to this many, those that no other is likely to be linked with are dropped at once.
 SEARCHED_GROUP = 2048
+#: Sets in each of the blocks that are compared with each other for large groups.
+BLOCK_SETS = 512
 
 PRINTS = [f"print_{i}" for i in range(SKETCH_BITS // 64)]
 
@@ -224,7 +227,7 @@ def keyed_sets(documents: DataFrame, n: int) -> DataFrame:
 def candidates(parcelled: DataFrame, n: int) -> DataFrame:
     """Pairs of sets to compare, and the members of large groups with a common key.
 
-    Pairs have columns a and b; members have `bucket`, the set a, its size and sketch.
+    Pairs have columns a and b; members have `bucket` and the set a.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,57 +263,22 @@ def candidates(parcelled: DataFrame, n: int) -> DataFrame:
         yield from _rows(pairs[:, 0], b=pairs[:, 1])
         kept = np.concatenate([with_partners(sizes, prints, g) for g in groups]) if groups else large
         if len(groups) and kept.any():
-            own, bucket = member[large[kept]], keys[large[kept]].astype(np.int64) << 32 | part
-            own_prints = {name: prints[own, i] for i, name in enumerate(PRINTS)}
-            yield from _rows(sets[own], bucket=bucket, size=sizes[own].astype(np.int64), **own_prints)
+            yield from _rows(sets[member[large[kept]]], bucket=keys[large[kept]].astype(np.int64) << 32 | part)
 
     return texts.deal(parcelled, n).mapInArrow(pair, FOUND)
 
 
-FOUND = ", ".join(f"{name} bigint" for name in ("a", "b", "bucket", "size", *PRINTS))
+FOUND = "a bigint, b bigint, bucket bigint"
 
 
 def _rows(a: np.ndarray, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    names = [c.split()[0] for c in FOUND.split(", ")]
     found = {"a": a, **columns}
-    whole = pa.table({c: pa.array(found[c]) if c in found else pa.nulls(len(a), pa.int64()) for c in names})
+    whole = pa.table({c: pa.array(found[c]) if c in found else pa.nulls(len(a), pa.int64()) for c in ("a", "b", "bucket")})
     yield from whole.to_batches(max_chunksize=1 << 16)
 
 
-def across(members: DataFrame, known: DataFrame, n: int) -> DataFrame:
-    """Likely pairs in large groups between sets that aren't yet in one component.
-
-    members: rows of candidates() with a bucket; known: node, component.
-    """
-    placed = members.join(known, members["a"] == known["node"], "left")
-    placed = placed.select("a", "bucket", "size", *PRINTS, F.coalesce("component", "a").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    open_ = placed.join(mixed.select("bucket"), "bucket", "left_semi").repartition(n, "bucket")
-
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches(batches, schema=None) if (batches := list(batches)) else None
-        if held is None:
-            return
-        held = held.sort_by([("bucket", "ascending"), ("component", "ascending")])
-        bucket, sets, sizes, component = (held[c].to_numpy() for c in ("bucket", "a", "size", "component"))
-        prints = np.stack([held[c].to_numpy() for c in PRINTS], axis=1)
-        edges = np.flatnonzero(np.append(True, np.diff(bucket) != 0))
-        for begin, end in zip(edges, np.append(edges[1:], len(bucket)), strict=True):
-            cuts = begin + np.flatnonzero(np.append(True, np.diff(component[begin:end]) != 0))
-            largest = cuts[np.argmax(np.diff(np.append(cuts, end)))]
-            inside = np.arange(begin, end)
-            for i in inside[component[begin:end] != component[largest]]:
-                others = inside[(component[begin:end] > component[i]) | (component[begin:end] == component[largest])]
-                others = others[likely(sizes, prints, np.full(len(others), i), others)]
-                if len(others):
-                    yield from _rows(np.full(len(others), sets[i]), b=sets[others])
-
-    return open_.mapInArrow(pair, FOUND).select("a", "b").distinct()
-
-
-def linked(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+def whole_sets(wanted: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Columns set and shingles, ascending, for each set in `wanted`. One document that has it is read again."""
     chosen = nodes.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set", "left_semi")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -323,14 +291,73 @@ def linked(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFram
 
     # rows that share an id can have several texts, so the set tells which is meant
     own = documents.join(chosen.select("doc_id"), "doc_id", "left_semi").select("text")
-    sets = own.mapInArrow(gather, "set bigint, shingles array<bigint>").dropDuplicates(["set"])
-    sets = stored(sets)
+    return stored(own.mapInArrow(gather, "set bigint, shingles array<bigint>").dropDuplicates(["set"]))
+
+
+def linked(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough."""
+    sets = whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), documents, nodes)
     first, second = (sets.select(F.col("set").alias(c), F.col("shingles").alias(f"{c}_set")) for c in ("a", "b"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - common
     return pairs.join(first, "a").join(second, "b").filter(100 * common >= PERCENT * union).select("a", "b")
 
 
+def linked_in_block(held: pa.Table) -> pa.Table:
+    """Links between the sets of two blocks, x and y, that aren't yet in one component."""
+    held = held.combine_chunks()
+    sets, block, component = (held[c].to_numpy() for c in ("set", "block", "component"))
+    lists = held["shingles"].combine_chunks()
+    hashes, sizes = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy().astype(np.int64)
+    begins = np.cumsum(sizes) - sizes
+    prints = sketches(hashes, np.repeat(np.arange(len(sets)), sizes), len(sets))
+    distinct, number = np.unique(hashes, return_inverse=True)
+    own = np.zeros(len(distinct), dtype=bool)
+    x, y = held["x"][0].as_py(), held["y"][0].as_py()
+    right = np.flatnonzero(block == y)
+    found = [np.empty((0, 2), dtype=np.int64)]
+    for i in np.flatnonzero(block == x):
+        others = right[component[right] != component[i]]
+        if x == y:
+            others = others[others > i]
+        others = others[likely(sizes, prints, np.full(len(others), i), others)]
+        if not len(others):
+            continue
+        mine = number[begins[i] : begins[i] + sizes[i]]
+        own[mine] = True
+        there = own[number[gathered(begins[others], sizes[others])]].astype(np.int64)
+        common = np.add.reduceat(there, np.cumsum(sizes[others]) - sizes[others])
+        own[mine] = False
+        others = others[100 * common >= PERCENT * (sizes[i] + sizes[others] - common)]
+        found.append(np.stack((np.full(len(others), sets[i]), sets[others]), axis=1))
+    pairs = np.concatenate(found)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def linked_in_groups(members: DataFrame, known: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links in large groups between sets that aren't yet in one component.
+
+    members: rows of candidates() with a bucket; known: node, component. All
+    sets that are left are dealt out to blocks by their ids. Two blocks meet
+    once, however many groups their sets share, with only those sets that share
+    one. So no task holds a whole group, and no pairs are written but links.
+    """
+    placed = members.join(known, members["a"] == known["node"], "left")
+    placed = placed.select("bucket", F.col("a").alias("set"), F.coalesce("component", "a").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
+    left = stored(placed.join(mixed.select("bucket"), "bucket", "left_semi"))
+    sets = stored(left.select("set", "component").distinct())
+    block = F.pmod("set", F.lit(sets.count() // BLOCK_SETS + 1))
+
+    slices = left.groupBy("bucket", block.alias("x")).agg(F.collect_set("set").alias("sets"))
+    others = slices.select("bucket", F.col("x").alias("y"), F.col("sets").alias("others"))
+    met = slices.join(others, "bucket").filter("x <= y").select("x", "y", F.array_union("sets", "others").alias("sets"))
+    met = met.groupBy("x", "y").agg(F.array_distinct(F.flatten(F.collect_list("sets"))).alias("sets"))
+    whole = whole_sets(sets.select("set"), documents, nodes).join(sets, "set").withColumn("block", block)
+    met = met.select("x", "y", F.explode("sets").alias("set")).join(whole, "set")
+    return met.groupBy("x", "y").applyInArrow(linked_in_block, "a bigint, b bigint")
+
+
 def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and n_links.
 
@@ -364,9 +391,9 @@ def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     groups = components(links)
     members = found.filter("bucket is not null")
     if not members.isEmpty():
-        more = stored(across(members, groups, n))
+        more = stored(linked_in_groups(members, groups, documents, worded))
         if not more.isEmpty():
-            links = stored(links.union(linked(more, documents, worded)).distinct())
+            links = stored(links.union(more))
             groups = components(links)
     counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     groups = stored(groups.join(counts, "node"))
