@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +18,8 @@ from replenix.llm.byte_bpe import Numbers, gathered
 
 #: Distinct words whose ids a task keeps before it starts anew.
 KEPT_WORDS = 500_000
+#: New words that are encoded as one text.
+JOINED_WORDS = 1024
 
 SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -49,42 +51,89 @@ def pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
     return row[order], start[order], size[order]
 
 
-_WORD_END = re.compile(rb"([A-Za-z])(?=[.,])")
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_OTHER_ASCII = ~_LETTER
+_OTHER_ASCII[128:] = False
+
+
+def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of a block, the number of each word in it, and where each row's words begin.
+
+    A word ends at white space, and after an ASCII letter that another ASCII character follows.
+    """
+    gap = texts.gaps(data)
+    begins = np.ones(len(data) + 1, dtype=bool)
+    begins[1:-1] = gap[:-1] | (_LETTER[data[:-1]] & _OTHER_ASCII[data[1:]])
+    begins[offsets] = True
+    starts = np.flatnonzero(begins[:-1] & ~gap)
+    edges = np.append(np.flatnonzero((begins[:-1])[~gap]), np.count_nonzero(~gap))
+    words = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(starts), [None, pa.py_buffer(edges), pa.py_buffer(data[~gap])]
+    ).dictionary_encode()
+    return words.dictionary.to_pylist(), words.indices.to_numpy(), np.searchsorted(starts, offsets)
 
 
 class WordEncoder:
     """Ids of texts for tokenizers that split at white space and between letters and punctuation.
 
-    Each distinct word is encoded once, apart from a full stop or comma after it.
+    Each distinct word is encoded once, apart from what follows its letters.
     """
 
     def __init__(self, definition: str) -> None:
         self.model = texts.load_tokenizer(definition)
         self.uncased = '"Lowercase"' in definition
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.model.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._start_anew()
 
     def _start_anew(self) -> None:
-        self.numbers, self.ids, self.counts = Numbers(), np.empty(0, "<u4"), np.empty(0, np.int64)
+        self.numbers, self.ids = Numbers(), np.empty(0, "<u4")
+        self.begins, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _encoded(self, rows: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.model.encode_batch(rows, add_special_tokens=False)]
 
     def _learn(self, words: list[bytes]) -> None:
-        ids, counts = [self.ids], [self.counts]
-        for at in range(0, len(words), 8192):
-            part = [w.decode() for w in words[at : at + 8192]]
-            found = [e.ids for e in self.model.encode_batch(part, add_special_tokens=False)]
+        """Encode new words, those of letters many at a time: each of them has one id that ends a word."""
+        known = [w.decode() for w in words]
+        letters = np.array([w.lower().isalpha() for w in known], dtype=bool)
+        alone, ids, places, counts = [np.flatnonzero(~letters)], [], [], []
+        for at in np.split(np.flatnonzero(letters), range(JOINED_WORDS, int(letters.sum()), JOINED_WORDS)):
+            found = self._encoded([" ".join(known[i] for i in at)])[0]
+            ends = np.flatnonzero(self.ends_word[found])
+            if len(ends) == len(at):
+                ids.append(found)
+                places.append(at)
+                counts.append(np.diff(ends, prepend=-1))
+            else:
+                alone.append(at)
+        for at in np.array_split(rest := np.concatenate(alone), len(rest) // 8192 + 1):
+            found = self._encoded([known[i] for i in at])
+            ids += found
+            places.append(at)
             counts.append(np.array([len(x) for x in found], dtype=np.int64))
-            ids.append(np.array([i for x in found for i in x], dtype="<u4"))
-        self.ids, self.counts = np.concatenate(ids), np.concatenate(counts)
-
-    def encode(self, rows: list[str]) -> list[np.ndarray]:
+        place, count = np.concatenate(places), np.concatenate(counts)
+        begins, sizes = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        begins[place], sizes[place] = np.cumsum(count) - count + len(self.ids), count
+        self.ids = np.concatenate([self.ids, *ids])
+        self.begins, self.counts = np.append(self.begins, begins), np.append(self.counts, sizes)
+
+    def encode(self, column: pa.Array) -> list[np.ndarray]:
+        """Ids of each text; null has none."""
         if len(self.numbers) > KEPT_WORDS:
             self._start_anew()
         known = len(self.numbers)
-        data = [t.encode().lower() if self.uncased else t.encode() for t in rows]  # ASCII letters only
-        split = [_WORD_END.sub(rb"\1 ", t).split() for t in data]  # at ASCII white space
-        words = [np.fromiter(map(self.numbers.__getitem__, w), np.int64, len(w)) for w in split]
+        data, offsets = texts.text_bytes(column)
+        distinct, words, first = distinct_words(texts.lower_ascii(data) if self.uncased else data, offsets)
+        words = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[words]
         self._learn(list(islice(self.numbers, known, None)))
-        begins = np.cumsum(self.counts) - self.counts
-        return [self.ids[gathered(begins[w], self.counts[w])] for w in words]
+        counts = self.counts[words]
+        ids = self.ids[gathered(self.begins[words], counts)]
+        ends = np.append(0, np.cumsum(counts))[first]
+        return [ids[a:b] for a, b in pairwise(ends.tolist())]
 
 
 class Bins:
@@ -158,7 +207,7 @@ def pack(
         bins = Bins(capacity, TaskContext.get().partitionId() << 40)
         names = [f.strip().split()[0] for f in SCHEMA.split(",")] + ["ids"] * with_ids
         for block in texts.blocks(batches):
-            encoded = encoder.encode([t or "" for t in block.column("text").to_pylist()])
+            encoded = encoder.encode(block.column("text"))
             ids = [np.append(x, np.array(end_id, dtype="<u4")) for x in encoded]
             lengths = np.array([len(x) for x in ids], dtype=np.int64)
             row, start, size = pieces(lengths, capacity)

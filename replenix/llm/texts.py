@@ -59,6 +59,11 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
+def gaps(data: np.ndarray) -> np.ndarray:
+    """Which bytes are white space."""
+    return _GAP[data]
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and row of every word."""
     edge = np.zeros(len(data) + 1, dtype=bool)
