@@ -16,11 +16,12 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 #: Measures with adaptive limits: expression, and the least spread that counts, so that a group of
-#: nearly equal documents doesn't reject slight differences.
+#: nearly equal documents doesn't reject slight differences. Three times that is what a few symbols, a
+#: phrase that comes twice or one repeated line add to a document of MIN_WORDS words.
 MEASURES = {
-    "symbols_per_word": ("n_symbols / n_words", 0.25),
-    "chars_per_word": ("word_chars / n_words", 0.5),
-    "repeated_share": ("n_repeat_words / n_words", 0.1),
+    "symbols_per_word": ("n_symbols / n_words", 0.02),
+    "chars_per_word": ("word_chars / n_words", 0.1),
+    "repeated_share": ("n_repeat_words / n_words", 0.05),
     "dup_lines_per_word": ("n_dup_lines / n_words", 0.01),
 }
 

@@ -267,6 +267,16 @@ def test_quality_counts(documents, texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_symbols_between_words_are_rejected(spark):
+    """Invented words; every tenth clean text has one symbol, the last three texts have one after every other word."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(500)]
+    rows = [(i, " ".join(rng.sample(words, 80)) + " &" * (i % 10 == 0), "xx", "s") for i in range(120)]
+    rows += [(i, " | ".join(" ".join(rng.sample(words, 2)) for _ in range(40)), "xx", "s") for i in range(120, 123)]
+    found = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == {120, 121, 122}
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     for found in (
