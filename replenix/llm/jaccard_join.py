@@ -31,7 +31,7 @@ SKETCH_BITS = 256
 #: Deviations above the mean up to which the number of differing sketch bits may be that of a linked pair.
 SKETCH_DEVIATIONS = 7
 
-#: Up to this many sets with one key are compared with each other, more with the most central first.
+#: Up to this many sets with one key are compared with each other at once, more in blocks.
 SMALL_GROUP = 32
 #: Up to this many, those that no other is likely to be linked with are dropped at once.
 SEARCHED_GROUP = 2048
@@ -155,20 +155,6 @@ def likely(sizes: np.ndarray, prints: np.ndarray, a: np.ndarray, b: np.ndarray)
     return (100 * np.minimum(x, y) >= PERCENT * np.maximum(x, y)) & (differing <= most)
 
 
-def central(prints: np.ndarray, members: np.ndarray) -> int:
-    """The member whose sketch is closest to the majority of all.
-
-    Copies that were changed in different places are less like each other
-    than like their original, which this finds if it's among them.
-    """
-    ones = np.zeros(SKETCH_BITS, dtype=np.int64)
-    for part in np.array_split(members, len(members) // 65536 + 1):
-        ones += np.unpackbits(prints[part].view(np.uint8), axis=1).sum(axis=0, dtype=np.int64)
-    middle = np.packbits(2 * ones > len(members)).view(np.uint64)
-    differing = np.bitwise_count(prints[members].view(np.uint64) ^ middle).sum(axis=1)
-    return int(members[np.argmin(differing)])
-
-
 def with_partners(sizes: np.ndarray, prints: np.ndarray, members: np.ndarray) -> np.ndarray:
     """Which members of a group may be linked with another one."""
     if len(members) > SEARCHED_GROUP:
@@ -225,7 +211,7 @@ def keyed_sets(documents: DataFrame, n: int) -> DataFrame:
 
 
 def candidates(parcelled: DataFrame, n: int) -> DataFrame:
-    """Pairs of sets to compare, and the members of large groups with a common key.
+    """Pairs of sets to compare in small groups with a common key, and the members of large ones.
 
     Pairs have columns a and b; members have `bucket` and the set a.
     """
@@ -255,10 +241,6 @@ def candidates(parcelled: DataFrame, n: int) -> DataFrame:
             found.append(np.stack((sets[a[ok]], sets[b[ok]]), axis=1))
         large = np.flatnonzero(~in_small)
         groups = np.split(member[large], np.flatnonzero(np.diff(keys[large])) + 1) if len(large) else []
-        for group in groups:
-            a = np.full(len(group), central(prints, group))
-            ok = likely(sizes, prints, a, group) & (sets[a] != sets[group])
-            found.append(np.stack((sets[a[ok]], sets[group[ok]]), axis=1))
         pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
         yield from _rows(pairs[:, 0], b=pairs[:, 1])
         kept = np.concatenate([with_partners(sizes, prints, g) for g in groups]) if groups else large
@@ -304,9 +286,13 @@ def linked(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFram
 
 
 def linked_in_block(held: pa.Table) -> pa.Table:
-    """Links between the sets of two blocks, x and y, that aren't yet in one component."""
+    """Links between the sets of two blocks, x and y.
+
+    Rows with b are links, only as many as it takes to connect what is linked.
+    Rows without b have the number of all links that the set a has here.
+    """
     held = held.combine_chunks()
-    sets, block, component = (held[c].to_numpy() for c in ("set", "block", "component"))
+    sets, block = (held[c].to_numpy() for c in ("set", "block"))
     lists = held["shingles"].combine_chunks()
     hashes, sizes = lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy().astype(np.int64)
     begins = np.cumsum(sizes) - sizes
@@ -315,11 +301,10 @@ def linked_in_block(held: pa.Table) -> pa.Table:
     own = np.zeros(len(distinct), dtype=bool)
     x, y = held["x"][0].as_py(), held["y"][0].as_py()
     right = np.flatnonzero(block == y)
+    group, n_links = np.arange(len(sets)), np.zeros(len(sets), dtype=np.int64)
     found = [np.empty((0, 2), dtype=np.int64)]
     for i in np.flatnonzero(block == x):
-        others = right[component[right] != component[i]]
-        if x == y:
-            others = others[others > i]
+        others = right[right > i] if x == y else right
         others = others[likely(sizes, prints, np.full(len(others), i), others)]
         if not len(others):
             continue
@@ -329,33 +314,53 @@ def linked_in_block(held: pa.Table) -> pa.Table:
         common = np.add.reduceat(there, np.cumsum(sizes[others]) - sizes[others])
         own[mine] = False
         others = others[100 * common >= PERCENT * (sizes[i] + sizes[others] - common)]
-        found.append(np.stack((np.full(len(others), sets[i]), sets[others]), axis=1))
-    pairs = np.concatenate(found)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        n_links[i] += len(others)
+        n_links[others] += 1
+        joined, first = np.unique(group[others], return_index=True)
+        first = first[joined != group[i]]
+        if len(first):
+            found.append(np.stack((np.full(len(first), sets[i]), sets[others[first]]), axis=1))
+            group[np.isin(group, joined)] = group[i]
+    pairs, counted = np.concatenate(found), np.flatnonzero(n_links)
+    return pa.table(
+        {
+            "a": np.append(pairs[:, 0], sets[counted]),
+            "b": pa.chunked_array([pa.array(pairs[:, 1]), pa.nulls(len(counted), pa.int64())]),
+            "n_links": pa.chunked_array([pa.nulls(len(pairs), pa.int64()), pa.array(n_links[counted])]),
+        }
+    )
 
 
-def linked_in_groups(members: DataFrame, known: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Links in large groups between sets that aren't yet in one component.
+def meetings(members: DataFrame) -> tuple[DataFrame, int]:
+    """Which sets of large groups meet in which two blocks, as x, y and set, and the number of blocks.
 
-    members: rows of candidates() with a bucket; known: node, component. All
-    sets that are left are dealt out to blocks by their ids. Two blocks meet
-    once, however many groups their sets share, with only those sets that share
-    one. So no task holds a whole group, and no pairs are written but links.
+    members: rows of candidates() with a bucket. All sets are dealt out to
+    blocks by their ids. Two blocks meet once, however many groups their sets
+    share, with only those sets that share one. So no task holds a whole group.
     """
-    placed = members.join(known, members["a"] == known["node"], "left")
-    placed = placed.select("bucket", F.col("a").alias("set"), F.coalesce("component", "a").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y")
-    left = stored(placed.join(mixed.select("bucket"), "bucket", "left_semi"))
-    sets = stored(left.select("set", "component").distinct())
-    block = F.pmod("set", F.lit(sets.count() // BLOCK_SETS + 1))
-
-    slices = left.groupBy("bucket", block.alias("x")).agg(F.collect_set("set").alias("sets"))
+    members = members.select("bucket", F.col("a").alias("set"))
+    blocks = members.select("set").distinct().count() // BLOCK_SETS + 1
+    slices = members.groupBy("bucket", F.pmod("set", F.lit(blocks)).alias("x")).agg(F.collect_set("set").alias("sets"))
     others = slices.select("bucket", F.col("x").alias("y"), F.col("sets").alias("others"))
     met = slices.join(others, "bucket").filter("x <= y").select("x", "y", F.array_union("sets", "others").alias("sets"))
     met = met.groupBy("x", "y").agg(F.array_distinct(F.flatten(F.collect_list("sets"))).alias("sets"))
-    whole = whole_sets(sets.select("set"), documents, nodes).join(sets, "set").withColumn("block", block)
-    met = met.select("x", "y", F.explode("sets").alias("set")).join(whole, "set")
-    return met.groupBy("x", "y").applyInArrow(linked_in_block, "a bigint, b bigint")
+    return stored(met.select("x", "y", F.explode("sets").alias("set"))), blocks
+
+
+def linked_in_groups(met: DataFrame, blocks: int, documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """What linked_in_block() finds in all meetings."""
+    whole = whole_sets(met.select("set").distinct(), documents, nodes).withColumn("block", F.pmod("set", F.lit(blocks)))
+    return met.join(whole, "set").groupBy("x", "y").applyInArrow(linked_in_block, "a bigint, b bigint, n_links bigint")
+
+
+def not_met(pairs: DataFrame, met: DataFrame, blocks: int) -> DataFrame:
+    """The pairs that no meeting compares, so that none is counted twice."""
+    a, b = (F.pmod(c, F.lit(blocks)) for c in ("a", "b"))
+    pairs = pairs.withColumns({"x": F.least(a, b), "y": F.greatest(a, b)})
+    for c in ("a", "b"):
+        there = met.select("x", "y", F.col("set").alias(c), F.lit(True).alias(f"met_{c}"))
+        pairs = pairs.join(there, ["x", "y", c], "left")
+    return pairs.filter("met_a is null or met_b is null").select("a", "b")
 
 
 def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -365,7 +370,7 @@ def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     as far as ASCII goes, or all words if there are fewer. Two documents are
     linked if their sets' intersection has at least PERCENT percent of the
     union; component_id is the smallest id that links lead to. n_links counts
-    the other sets that were found to be linked with the document's own.
+    the other sets that are linked with the document's own.
     Documents without words, null texts included, have n_shingles 0 and are
     linked with nothing. Repeated rows are kept. A set that only rows with null
     ids have is linked with nothing. Other columns are ignored.
@@ -387,15 +392,19 @@ def join_similar(documents: DataFrame, id_column: str = "doc_id", text_column: s
     nodes = stored(documents.mapInArrow(describe, "doc_id bigint, set bigint, n_shingles bigint"))
     worded = nodes.filter("n_shingles > 0")
     found = stored(candidates(keyed_sets(documents, n), n))
-    links = stored(linked(found.filter("bucket is null").select("a", "b").distinct(), documents, worded))
-    groups = components(links)
-    members = found.filter("bucket is not null")
+    pairs, members = found.filter("bucket is null").select("a", "b").distinct(), found.filter("bucket is not null")
+    in_groups = None
     if not members.isEmpty():
-        more = stored(linked_in_groups(members, groups, documents, worded))
-        if not more.isEmpty():
-            links = stored(links.union(more))
-            groups = components(links)
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+        met, blocks = meetings(members)
+        in_groups = stored(linked_in_groups(met, blocks, documents, worded))
+        pairs = not_met(pairs, met, blocks)
+    links = stored(linked(stored(pairs), documents, worded))
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.lit(1).cast("long").alias("n_links"))
+    if in_groups is not None:
+        links = links.union(in_groups.filter("b is not null").select("a", "b"))
+        ends = ends.union(in_groups.filter("b is null").select("a", "n_links"))
+    groups = components(links)
+    counts = ends.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = stored(groups.join(counts, "node"))
     placed = worded.groupBy("set").agg(F.min("doc_id").alias("first"))
     placed = placed.join(groups, placed["set"] == groups["node"], "left")

@@ -135,6 +135,26 @@ def test_large_group_of_changed_copies(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_links_of_large_groups(spark, monkeypatch):
+    """Every link counts once, in one block or across several. Invented words, changed in up to six places."""
+    rng = random.Random(3)
+    original = [f"w{i}" for i in range(300)]
+    texts = {}
+    for i in range(120):
+        own = list(original)
+        for k in rng.sample(range(0, 300, 6), i % 7):
+            own[k] = f"n{i}-{k}"
+        texts[i] = " ".join(own)
+    sets = {i: shingles(t) for i, t in texts.items()}
+    distinct = set(sets.values())
+    links = {i: sum(s != o and 100 * len(s & o) >= 75 * len(s | o) for o in distinct) for i, s in sets.items()}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for size in (512, 40):
+        monkeypatch.setattr(jaccard_join, "BLOCK_SETS", size)
+        found = jaccard_join.join_similar(frame).collect()
+        assert {r.doc_id: r.n_links for r in found} == links
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(60, 50), (50, 60), (70, 60)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
