@@ -7,6 +7,8 @@ results write under the shared folder of `replenix.session`.
 
 from __future__ import annotations
 
+import os
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +16,16 @@ from pyspark.sql import functions as F
 
 from replenix.functions import norm_key
 from replenix.operators import audits as au
+from replenix.operators import backtest as bt
 from replenix.operators import demand as dm
 from replenix.operators import estimates as est
 from replenix.operators import grid as gd
 from replenix.operators import insights as ins
+from replenix.operators import keying_errors as ke
+from replenix.operators import reorder as ro
 from replenix.operators import stock as st
 from replenix.operators import targets as tg
+from replenix.operators import transfers as tf
 from replenix.operators import transit as tr
 from replenix import streaming as streams
 from replenix.plans import order_register as reg
@@ -27,7 +33,8 @@ from replenix.plans import sell_through_monthly as stm
 from replenix.plans.daily_run import daily_planning_run as run_day
 from replenix.plans.national import NationalPlan
 from replenix.plans.regional import RegionalPlan
-from replenix.policy import NATIONAL, REGIONAL, Policy
+from replenix.plans.rollover import roll_over
+from replenix.policy import NATIONAL, REGIONAL, Policy, add_months
 from replenix.session import content_key, location_key, output_path
 from replenix.sources import SCHEMAS, load_inputs, table_path
 from replenix.sources.load import load_planning_inputs
@@ -160,7 +167,8 @@ def cover_target_by_sku(spark: SparkSession, base: str) -> DataFrame:
 
 
 def deplete_stock(spark: SparkSession, base: str) -> DataFrame:
-    return _national(spark, base).stock_frame.select(
+    plan = _national(spark, base)
+    return plan.with_stock(plan.grid).select(
         "distributor_code", "sku", "ori_current_stock_qty", "ori_current_stock_value", "st_since_stock_date",
         "current_stock_qty", "current_stock_value", "in_transit_stock_qty", "total_stock", "total_stock_value",
         "used_stock_date")
@@ -303,6 +311,40 @@ def stock_analysis(spark: SparkSession, base: str, policy: Policy = NATIONAL) ->
     return _national(spark, base, policy).report()
 
 
+def plan_rollover(spark: SparkSession, base: str, policy: Policy = NATIONAL,
+                  next_as_of: date | None = None) -> DataFrame:
+    """Each suggested order today and on the first day of next month (or on
+    `next_as_of`), and the change in pieces and value."""
+    return roll_over(load_inputs(spark, base), policy, next_as_of or add_months(policy.as_of, 1))
+
+
+def branch_transfer_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Spare stock that branches of one company can send each other before
+    anything new is ordered."""
+    plan = _national(spark, base)
+    return tf.match_transfers(tf.spare_and_needed(plan.with_stock(plan.demand_frame)))
+
+
+def reorder_points(spark: SparkSession, base: str, policy: Policy = NATIONAL, weeks: int = 13) -> DataFrame:
+    """Safety stock and reorder point per planned pair from the variation of
+    its weekly sales, keying errors left out."""
+    plan = _national(spark, base, policy)
+    week = ro.week_in(ro.full_weeks_before(policy.as_of, weeks))
+    counts = ke.clean_period_counts(plan.inputs.sell_through, policy.successors, week)
+    return ro.reorder_points(plan.with_stock(plan.grid), ro.weekly_variation(counts, weeks)).select(
+        "distributor_code", "sku", "mean_weekly_qty", "sd_weekly_qty", "safety_stock", "reorder_point", "total_stock",
+        "order_now")
+
+
+def demand_basis_backtest(spark: SparkSession, base: str, policy: Policy = NATIONAL, months: int = 4) -> DataFrame:
+    """Forecast errors of the three demand bases over the last `months` full
+    months, per brand, keying errors left out."""
+    inp = load_inputs(spark, base)
+    seen = bt.months_for(add_months(policy.as_of, -months), policy.previous_month)
+    counts = ke.clean_period_counts(inp.sell_through, policy.successors, bt.month_in(seen))
+    return bt.demand_basis_errors(counts, inp.products, seen)
+
+
 # ---- regional plan -----------------------------------------------------------
 
 def rank_assortment(spark: SparkSession, base: str) -> DataFrame:
@@ -407,6 +449,14 @@ def stock_snapshot_quality(spark: SparkSession, base: str) -> DataFrame:
     return au.stock_snapshot_quality(load_inputs(spark, base).stock)
 
 
+def keying_error_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Sales rows whose quantity is far too large to be real, beside their
+    SKU's typical one. Each run writes all clean rows and, apart from them, all
+    suspect ones to a new folder."""
+    folder = os.path.join(_work(spark, base, "sales_by_quality"), uuid.uuid4().hex)
+    return ke.write_by_quality(load_inputs(spark, base).sell_through, folder)[1]
+
+
 # ---- sales, orders and stock reporting ---------------------------------------
 
 def weekly_sell_through_series(spark: SparkSession, base: str) -> DataFrame:

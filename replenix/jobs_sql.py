@@ -8,6 +8,8 @@ Spark code (tests compare the two). Jobs whose result is not fixed exactly
 
 from __future__ import annotations
 
+import re
+
 
 def nk(x: str) -> str:
     """Normalised key: upper-cased, trimmed of spaces, tabs, no-break spaces."""
@@ -739,3 +741,209 @@ SELECT distributor, sku, avg_am_qty, assortment_rank,
        CASE WHEN assortment_rank <= 16 THEN 8 WHEN assortment_rank <= 46 THEN 6 ELSE 4 END + lead_time_week AS woi_standard
 FROM r
 """
+
+
+# ---- the national plan from its buffers to the final report -------------------
+
+def _floored(x: str) -> str:
+    """The larger of x and 0, NULL for NULL."""
+    return f"CASE WHEN ({x}) IS NULL THEN NULL ELSE greatest({x}, 0) END"
+
+
+def _headroom(w: str, v: str) -> str:
+    return (f"CASE WHEN COALESCE({nk('assortment')} IN ('MUST HAVE SKU', 'BEST SELLING SKU'), false) THEN "
+            + _floored(f"(woi_standard + 2 - woi_lm) * {w} * price_for_distri - COALESCE({v}, 0)") + " ELSE 0 END")
+
+
+def _topped_up(b: str) -> str:
+    share = f"COALESCE({_floored(f'w_{b} * (target_remaining - t_{b})')} / NULLIF(s_{b}, 0), 0)"
+    return (f"CASE WHEN dw_{b} >= 24 THEN 0 WHEN hs_{b} < target_remaining - t_{b} THEN v_{b} + h_{b} "
+            f"WHEN h_{b} IS NULL THEN NULL ELSE v_{b} + least({share}, h_{b}) END")
+
+
+def _packed(v: str) -> str:
+    return (f"CASE WHEN COALESCE(price_for_distri, 0) = 0 OR {v} IS NULL THEN 0 "
+            f"ELSE pack * ceil(round({v} / price_for_distri / pack, 6)) END")
+
+
+_NATIONAL_PLAN = f"""
+{_NATIONAL_FRAME},
+open_targets AS ({TARGET_REMAINING}),
+quotas AS ({REBALANCE_QUOTA}),
+p1 AS (
+  SELECT frame.*, open_targets.target_remaining, base_am * price_for_distri AS v_am, gap_lm * price_for_distri AS v_lm
+  FROM frame LEFT JOIN open_targets ON frame.distributor_code = open_targets.distributor_code
+                                   AND frame.bk = open_targets.brand),
+p2 AS (
+  SELECT *, SUM(v_am) OVER g AS t_am, SUM(v_lm) OVER g AS t_lm, SUM(total) OVER g / NULLIF(SUM(w_am) OVER g, 0) AS dw_am,
+         SUM(total) OVER g / NULLIF(SUM(w_lm) OVER g, 0) AS dw_lm,
+         {_headroom('w_am', 'v_am')} AS h_am, {_headroom('w_lm', 'v_lm')} AS h_lm
+  FROM p1 WINDOW g AS (PARTITION BY distributor_code, bk)),
+p3 AS (
+  SELECT *, SUM(h_am) OVER g AS hs_am, SUM(h_lm) OVER g AS hs_lm,
+         SUM(w_am) FILTER (WHERE h_am > 0) OVER g AS s_am, SUM(w_lm) FILTER (WHERE h_lm > 0) OVER g AS s_lm,
+         CASE WHEN COALESCE(inner_pcs, 0) = 0 OR inner_pcs > 50 THEN 1 ELSE inner_pcs END AS pack
+  FROM p2 WINDOW g AS (PARTITION BY distributor_code, bk)),
+p4 AS (SELECT *, {_topped_up('am')} AS a_am, {_topped_up('lm')} AS a_lm FROM p3),
+p5 AS (SELECT *, {_packed('a_am')} AS packed_am, {_packed('a_lm')} AS packed_lm FROM p4),
+plan AS (
+  SELECT p5.*, packed_am AS q_am, quotas.remaining_allocation_qty_region,
+         CASE WHEN blocked THEN 0 ELSE COALESCE(quotas.remaining_allocation_qty, packed_lm) END AS q_lm
+  FROM p5 LEFT JOIN quotas ON {nk('p5.region')} = quotas.region AND p5.sk = quotas.sku AND p5.dk = quotas.distributor)
+"""
+
+
+def _plan(columns: str) -> str:
+    return f"WITH {_NATIONAL_PLAN} SELECT distributor_code, sku, {columns} FROM plan"
+
+
+def _potential(b: str) -> str:
+    cover = f"(q_{b} + total) / NULLIF(w_{b}, 0)"
+    return f"CASE WHEN {cover} > woi_standard THEN round(round(({cover} - woi_standard) * w_{b}, 6)) ELSE 0 END"
+
+
+_MONTH_END_COVER = f"COALESCE({_floored('total + q_lm - consumption')} / NULLIF(w_lm, 0), 0)"
+
+BUFFER_TOTALS = _plan("bk AS brand, v_am AS buffer_plan_by_am_l3m_val, v_lm AS buffer_plan_by_lm_val, "
+                      "t_am AS total_buffer_am_val, t_lm AS total_buffer_lm_val, target_remaining")
+
+HEADROOM = _plan("h_am AS headroom_am, h_lm AS headroom_lm")
+
+ALLOCATE_TARGET_GAP = _plan("a_am AS buffer_plan_by_am_l3m_val_aloc, a_lm AS buffer_plan_by_lm_val_aloc")
+
+ROUND_TO_PACK = _plan("pack AS inner_pcs_adj, packed_am AS buffer_plan_by_am_l3m_qty_adj, "
+                      "packed_lm AS buffer_plan_by_lm_qty_adj")
+
+APPLY_LAUNCH_OVERRIDE = _plan("q_am AS buffer_plan_by_am_l3m_qty_adj, q_lm AS buffer_plan_by_lm_qty_adj, "
+                              "remaining_allocation_qty_region")
+
+POST_ORDER_COVER = _plan(
+    "q_am * price_for_distri AS buffer_plan_by_am_l3m_val_adj, q_lm * price_for_distri AS buffer_plan_by_lm_val_adj, "
+    "COALESCE((total + q_am) / NULLIF(w_am, 0), 0) AS woi_after_buffer_plan_by_am_l3m, "
+    "COALESCE((total + q_lm) / NULLIF(w_lm, 0), 0) AS woi_after_buffer_plan_by_lm")
+
+MONTH_END_COVER = _plan(f"{_MONTH_END_COVER} AS woi_end_of_month_by_lm")
+
+SELL_THROUGH_POTENTIAL = _plan(
+    f"{_potential('am')} AS st_potential_by_am_l3m_qty, {_potential('am')} * price_for_store AS st_potential_by_am_l3m_val, "
+    f"{_potential('lm')} AS st_potential_by_lm_qty, {_potential('lm')} * price_for_store AS st_potential_by_lm_val")
+
+STOCK_ANALYSIS = f"""
+WITH {_NATIONAL_PLAN}
+SELECT region, distributor_company, distributor_code, distributor, distributor_brand, brand, sku, product_name,
+       category, assortment, woi_standard, moq, rank,
+       COALESCE(p.supply_control_status_gt, 'UNAVAILABLE') AS supply_control_status_gt, price_for_distri, price_for_store,
+       avg_am AS avg_am_l3m_st_qty, avg_am * price_for_store AS avg_am_l3m_st_value, lm_qty AS last_month_st_qty,
+       lm_qty * price_for_store AS last_month_st_value, w_am AS avg_weekly_st_am_l3m_qty,
+       w_am * price_for_store AS avg_weekly_st_am_l3m_val, w_lm AS avg_weekly_st_lm_qty,
+       w_lm * price_for_store AS avg_weekly_st_lm_val, ori AS ori_current_stock_qty,
+       ori * price_for_distri AS ori_current_stock_value, st AS st_since_stock_date, used_stock_date,
+       cur AS current_stock_qty, cur * price_for_distri AS current_stock_value, it AS in_transit_stock_qty,
+       it * price_for_distri AS in_transit_stock_value, total AS total_stock, total * price_for_distri AS total_stock_value,
+       woi_am AS current_woi_by_am_l3m, woi_lm AS current_woi_by_lm, q_am AS buffer_plan_by_am_l3m_qty_adj,
+       q_am * price_for_distri AS buffer_plan_by_am_l3m_val_adj, q_lm AS buffer_plan_by_lm_qty_adj,
+       q_lm * price_for_distri AS buffer_plan_by_lm_val_adj,
+       COALESCE((total + q_am) / NULLIF(w_am, 0), 0) AS woi_after_buffer_plan_by_am_l3m,
+       COALESCE((total + q_lm) / NULLIF(w_lm, 0), 0) AS woi_after_buffer_plan_by_lm,
+       consumption AS expected_consumption_to_month_end, {_MONTH_END_COVER} AS woi_end_of_month_by_lm,
+       remaining_allocation_qty_region, {_potential('am')} AS st_potential_by_am_l3m_qty,
+       {_potential('am')} * price_for_store AS st_potential_by_am_l3m_val, {_potential('lm')} AS st_potential_by_lm_qty,
+       {_potential('lm')} * price_for_store AS st_potential_by_lm_val
+FROM plan LEFT JOIN (SELECT {nk('sku')} AS key, supply_control_status_gt FROM sku_policy) p ON plan.sk = p.key
+"""
+
+
+def _for_first_of_december(sql: str) -> str:
+    """A statement of the plan for 2025-11-20 with its dates moved to the plan
+    for 2025-12-01. The launch SKUs' release date stays."""
+    moved = {"2025-08-01": "2025-09-01", "2025-10-01": "2025-11-01", "2025-10-31": "2025-11-30",
+             "2025-11-01": "2025-12-01", "2025-11-20": "2025-12-01", "2025-11-30": "2025-12-31",
+             "2025-12-01": "2026-01-01"}
+    return re.sub("|".join(moved), lambda m: moved[m.group()], sql)
+
+
+_SUGGESTED = _plan("price_for_distri, q_lm AS qty")
+
+PLAN_ROLLOVER = f"""
+SELECT a.distributor_code, a.sku, a.qty AS qty_now, b.qty AS qty_next, b.qty - a.qty AS qty_change,
+       (b.qty - a.qty) * a.price_for_distri AS val_change
+FROM ({_SUGGESTED}) a JOIN ({_for_first_of_december(_SUGGESTED)}) b
+  ON a.distributor_code = b.distributor_code AND a.sku = b.sku
+"""
+
+BRANCH_TRANSFER_PLAN = f"""
+WITH {_NATIONAL_FRAME},
+u AS (SELECT {nk('distributor_company')} AS company, sku, distributor_code AS code, price_for_distri AS price,
+             round(woi_standard * w_lm - total, 6) AS short, round(least(total - woi_standard * w_lm, cur), 6) AS over
+      FROM frame WHERE woi_standard * w_lm IS NOT NULL),
+s AS (SELECT *, floor(over) AS n, SUM(floor(over)) OVER
+        (PARTITION BY company, sku ORDER BY floor(over) DESC, code ROWS UNBOUNDED PRECEDING) AS upto
+      FROM u WHERE over >= 1),
+r AS (SELECT *, ceil(short) AS n, SUM(ceil(short)) OVER
+        (PARTITION BY company, sku ORDER BY ceil(short) DESC, code ROWS UNBOUNDED PRECEDING) AS upto
+      FROM u WHERE short > 0),
+m AS (SELECT s.sku, s.code AS from_distributor_code, r.code AS to_distributor_code, s.price,
+             least(s.upto, r.upto) - greatest(s.upto - s.n, r.upto - r.n) AS transfer_qty
+      FROM s JOIN r ON s.company = r.company AND s.sku = r.sku)
+SELECT sku, from_distributor_code, to_distributor_code, transfer_qty, transfer_qty * price AS transfer_val
+FROM m WHERE transfer_qty > 0
+"""
+
+
+# ---- demand without keying errors --------------------------------------------
+
+_TYPICAL = f"""
+typical AS (SELECT {nk('product_id')} AS sku, median(abs(quantity)) AS typical_qty
+            FROM sell_through WHERE quantity <> 0 GROUP BY 1)
+"""
+
+KEYING_ERROR_QUARANTINE = f"""
+WITH {_TYPICAL}
+SELECT s.*, t.typical_qty FROM sell_through s JOIN typical t ON {nk('s.product_id')} = t.sku
+WHERE abs(s.quantity) >= 100 * t.typical_qty
+"""
+
+_CLEAN = f"""
+{_TYPICAL},
+clean AS (SELECT r.* FROM ({REMAPPED_SELL_THROUGH}) r LEFT JOIN typical t ON r.sku = t.sku
+          WHERE r.quantity IS NOT NULL AND r.calendar_date IS NOT NULL
+            AND NOT COALESCE(abs(r.quantity) >= 100 * t.typical_qty, false))
+"""
+
+REORDER_POINTS = f"""
+WITH {_NATIONAL_FRAME}, {_CLEAN},
+weeks AS (SELECT CAST(w AS DATE) AS week FROM generate_series(DATE '2025-08-18', DATE '2025-11-10', INTERVAL 7 DAY) x(w)),
+sold AS (SELECT distributor_name, sku, CAST(date_trunc('week', calendar_date) AS DATE) AS week, SUM(quantity) AS q
+         FROM clean WHERE calendar_date BETWEEN DATE '2025-08-18' AND DATE '2025-11-16' GROUP BY 1, 2, 3),
+v AS (SELECT distributor_code, f.sku, greatest(any_value(lead_time_week) + 1, 0) AS l, any_value(total) AS total_stock,
+             avg(COALESCE(q, 0)) AS mean_weekly_qty, stddev_samp(COALESCE(q, 0)) AS sd_weekly_qty
+      FROM frame f CROSS JOIN weeks LEFT JOIN sold ON f.dk = sold.distributor_name AND f.sk = sold.sku
+                                                   AND weeks.week = sold.week
+      GROUP BY 1, 2),
+p AS (SELECT *, 1.645 * sd_weekly_qty * sqrt(l) AS safety_stock FROM v),
+r AS (SELECT *, greatest(ceil(round(mean_weekly_qty * l + safety_stock, 6)), 0) AS reorder_point FROM p)
+SELECT distributor_code, sku, mean_weekly_qty, sd_weekly_qty, safety_stock, reorder_point, total_stock,
+       total_stock < reorder_point AS order_now
+FROM r
+"""
+
+DEMAND_BASIS_BACKTEST = f"""
+WITH {_CLEAN},
+nets AS (SELECT distributor_name AS d, sku, CAST(date_trunc('month', calendar_date) AS DATE) AS m, SUM(quantity) AS q
+         FROM clean GROUP BY 1, 2, 3),
+months AS (SELECT CAST(x AS DATE) AS month
+           FROM generate_series(DATE '2025-07-01', DATE '2025-10-01', INTERVAL 1 MONTH) s(x)),
+f AS (SELECT month, d, sku, COALESCE(SUM(q) FILTER (WHERE m = month), 0) AS net,
+             COALESCE(SUM(q) FILTER (WHERE m < month AND m >= month - INTERVAL 3 MONTH), 0) AS total,
+             COUNT(*) FILTER (WHERE m < month AND m >= month - INTERVAL 3 MONTH AND q <> 0) AS active,
+             MAX(q) FILTER (WHERE m < month AND m >= month - INTERVAL 3 MONTH) AS recent,
+             MAX(q) FILTER (WHERE m < month - INTERVAL 3 MONTH) AS prior
+      FROM nets JOIN months ON m BETWEEN month - INTERVAL 6 MONTH AND month GROUP BY 1, 2, 3),
+e AS (SELECT month, f.sku, net, abs(CASE WHEN active = 0 THEN 0 ELSE total / active END - net) AS am,
+             abs(total / 3 - net) AS lm, abs(COALESCE(NULLIF(recent, 0), prior, 0) - net) AS peak
+      FROM f),
+b AS (SELECT {nk('sku')} AS sku, MIN({nk('brand')}) AS brand FROM products GROUP BY 1)
+SELECT month, brand, COUNT(*) AS pairs, SUM(net) AS actual_qty, SUM(am) / NULLIF(SUM(abs(net)), 0) AS am_error,
+       SUM(lm) / NULLIF(SUM(abs(net)), 0) AS lm_error, SUM(peak) / NULLIF(SUM(abs(net)), 0) AS peak_error
+FROM e LEFT JOIN b ON e.sku = b.sku GROUP BY 1, 2
+"""

@@ -88,13 +88,28 @@ def peak_month_demand(sales: DataFrame, recent: tuple[date, date], prior: tuple[
     )
 
 
-def peak_with_fallback(peaks: DataFrame, floor_zero: bool = False) -> DataFrame:
-    """Recent peak, or the prior peak when the recent one is NULL or 0."""
+def peak_with_fallback(peaks: DataFrame, floor_zero: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Recent peak, or the prior peak when the recent one is NULL or 0; further
+    columns in `keep` stay."""
     pick = F.when(F.col("recent_peak").isNull() | (F.col("recent_peak") == 0), F.col("prior_peak")) \
         .otherwise(F.col("recent_peak"))
     if floor_zero:
         pick = F.when(pick < 0, F.lit(0.0)).otherwise(pick)
-    return peaks.select("distributor_name", "sku", pick.alias("last_month_qty"))
+    return peaks.select("distributor_name", "sku", *keep, pick.alias("last_month_qty"))
+
+
+def regional_bases(sales: DataFrame, recent: tuple[date, date], prior: tuple[date, date]) -> DataFrame:
+    """active_month_average() of the recent window and peak_with_fallback() of
+    both windows, per pair, from one aggregation of sales by month."""
+    months = monthly_sell_through(sales, (prior[0], recent[1]))
+    net = F.col("monthly_qty")
+    recent_net, prior_net = (F.when(in_window(w, "month"), net) for w in (recent, prior))
+    both = months.groupBy("distributor_name", "sku").agg(
+        F.coalesce(F.sum(recent_net), F.lit(0.0)).alias("total_qty"),
+        F.count(F.when(recent_net != 0, True)).alias("active_months"),
+        F.max(recent_net).alias("recent_peak"), F.max(prior_net).alias("prior_peak"))
+    average = F.coalesce(safe_div(F.col("total_qty"), F.col("active_months")), F.lit(0.0))
+    return peak_with_fallback(both.withColumn("avg_am_qty", average), keep=("avg_am_qty",))
 
 
 def weekly(monthly_qty) -> F.Column:

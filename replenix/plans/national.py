@@ -118,10 +118,10 @@ class NationalPlan:
             "avg_weekly_st_lm_val": F.col("avg_weekly_st_lm_qty") * F.col("price_for_store"),
         }).drop("_am", "_lm")
 
-    @cached_property
-    def stock_frame(self) -> DataFrame:
+    def with_stock(self, frame: DataFrame) -> DataFrame:
         """Stock after subtracting launch-brand sales since the snapshot, and
-        the snapshot date used (own, else the national latest)."""
+        the snapshot date used (own, else the national latest), added to any
+        frame with the grid's keys and prices."""
         pos = self.position.select(F.col("distributor").alias("_dk"), F.col("sku").alias("_sk"),
                                    F.col("current_stock_qty").alias("_on"),
                                    F.col("in_transit_stock_qty").alias("_it"))
@@ -130,7 +130,7 @@ class NationalPlan:
         dates = self.stock_dates.select(F.col("distributor").alias("_dk"), F.col("current_stock_date").alias("_own"))
         national = tr.national_stock_date(self.stock_dates)
         f = (
-            self.demand_frame.join(pos, ["_dk", "_sk"], "left")
+            frame.join(pos, ["_dk", "_sk"], "left")
             .join(since, ["_dk", "_sk"], "left")
             .join(dates, "_dk", "left")
             .crossJoin(F.broadcast(national))
@@ -146,13 +146,17 @@ class NationalPlan:
             "current_stock_qty": F.col("ori_current_stock_qty") - F.col("st_since_stock_date"),
             "stock_before_sales": F.col("ori_current_stock_qty") + F.col("in_transit_stock_qty"),
         }).withColumn("total_stock", F.col("current_stock_qty") + F.col("in_transit_stock_qty"))
-        f = f.withColumns({
+        return f.withColumns({
             "ori_current_stock_value": F.col("ori_current_stock_qty") * c,
             "current_stock_value": F.col("current_stock_qty") * c,
             "in_transit_stock_value": F.col("in_transit_stock_qty") * c,
             "total_stock_value": F.col("total_stock") * c,
         }).drop("_on", "_it", "_st", "_own", "national_stock_date")
-        return materialize(rp.weeks_of_inventory(f), "national_stock_frame")
+
+    @cached_property
+    def stock_frame(self) -> DataFrame:
+        """The grid with status, demand, stock and cover, written once."""
+        return materialize(rp.weeks_of_inventory(self.with_stock(self.demand_frame)), "national_stock_frame")
 
     @cached_property
     def buffer_frame(self) -> DataFrame:
@@ -193,7 +197,9 @@ class NationalPlan:
     # ---- launch quota ---------------------------------------------------
     @cached_property
     def contribution(self) -> DataFrame:
-        g = self.demand_frame.select("region", "distributor", "brand", F.col("last_month_st_qty").alias("m"))
+        # A report has written the stock frame by now; its demand is read instead of summing all sales again.
+        frame = self.stock_frame if "stock_frame" in self.__dict__ else self.demand_frame
+        g = frame.select("region", "distributor", "brand", F.col("last_month_st_qty").alias("m"))
         return ln.contribution_share(g, self.policy.launch_brand)
 
     @cached_property

@@ -77,12 +77,9 @@ class RegionalPlan:
         return dm.remap_distributors(self.inputs.sell_through, self.policy.successors)
 
     @cached_property
-    def active_average(self) -> DataFrame:
-        return dm.active_month_average(dm.monthly_sell_through(self.sales, self.policy.recent))
-
-    @cached_property
-    def peak_basis(self) -> DataFrame:
-        return dm.peak_with_fallback(dm.peak_month_demand(self.sales, self.policy.recent, self.policy.prior))
+    def demand(self) -> DataFrame:
+        """Both demand bases from one aggregation of sales."""
+        return dm.regional_bases(self.sales, self.policy.recent, self.policy.prior)
 
     @cached_property
     def stock(self) -> DataFrame:
@@ -94,13 +91,11 @@ class RegionalPlan:
 
     @cached_property
     def demand_frame(self) -> DataFrame:
-        am = self.active_average.select(F.col("distributor_name").alias("_dk"), F.col("sku").alias("_sk"),
-                                        F.col("avg_am_qty").alias("_am"))
-        lm = self.peak_basis.select(F.col("distributor_name").alias("_dk"), F.col("sku").alias("_sk"),
-                                    F.col("last_month_qty").alias("_lm"))
+        d = self.demand.select(F.col("distributor_name").alias("_dk"), F.col("sku").alias("_sk"),
+                               F.col("avg_am_qty").alias("_am"), F.col("last_month_qty").alias("_lm"))
         f = sku_policy_for_grid(self.grid, self.inputs.sku_policy, self.policy.blocked_statuses,
                                 self.policy.missing_status)
-        f = f.join(am, ["_dk", "_sk"], "left").join(lm, ["_dk", "_sk"], "left")
+        f = f.join(d, ["_dk", "_sk"], "left")
         return f.withColumns({
             "avg_am_l3m_st_qty": F.coalesce(F.col("_am"), F.lit(0.0)),
             "last_month_st_qty": F.coalesce(F.col("_lm"), F.lit(0.0)),
@@ -155,7 +150,9 @@ class RegionalPlan:
 
     @cached_property
     def contribution(self) -> DataFrame:
-        g = self.stock_frame.select("region", "distributor", "brand", F.col("last_month_st_qty").alias("m"))
+        # Demand is all that shares need: the stock frame serves only where a report has written it.
+        frame = self.stock_frame if "stock_frame" in self.__dict__ else self.demand_frame
+        g = frame.select("region", "distributor", "brand", F.col("last_month_st_qty").alias("m"))
         return ln.contribution_share(g, self.policy.launch_brand)
 
     @cached_property

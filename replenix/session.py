@@ -67,8 +67,11 @@ def materialize(df, name: str = "frame"):
     """Write `df` as parquet under the shared folder and continue from the
     written copy: later branches read it instead of recomputing its lineage,
     a lost executor does not send the work back to the raw inputs, and the
-    optimizer sees the copy's real size (so small copies are broadcast)."""
+    optimizer sees the copy's real size (so small copies are broadcast). The
+    copy is removed when the application ends."""
     spark = df.sparkSession
     path = output_path(spark, "frames", f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(p)
     return spark.read.parquet(path)

@@ -152,6 +152,12 @@ class Inputs:
             self._cache[name] = read_table(self.spark, self.base, name)
         return self._cache[name]
 
+    def replacing(self, **tables: DataFrame) -> Inputs:
+        """The same inputs with some tables replaced by others of their schema."""
+        other = Inputs(self.spark, self.base)
+        other._cache.update(self._cache | tables)
+        return other
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
