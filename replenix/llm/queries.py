@@ -14,6 +14,7 @@ from replenix.llm import (
     language,
     packing,
     personal_data,
+    piece_bpe,
     quality,
     repeated_spans,
     simhash,
@@ -84,3 +85,8 @@ def good_text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document and whether it's kept under its group's limits."""
     return quality.judge(_documents(spark, folder))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and what they decode to."""
+    return piece_bpe.encode_and_decode(_documents(spark, folder), _tokenizer("piece_bpe_32k.model"))
