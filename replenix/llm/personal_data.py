@@ -9,6 +9,7 @@ probabilities that come out. All work on texts is Spark SQL.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from itertools import chain
 from math import log
 
@@ -39,14 +40,32 @@ CANDIDATE = (
 PRIVATE_CUES = ["token", "secret", "password", "passwd", "key", "bearer", "account", "card", "iban", "ssn", "passport"]
 HARMLESS_CUES = ["version", "license", "isbn", "issn", "doi", "commit", "page", "figure", "table", "chapter"]
 
+#: Parts of an address are 0 to 255, with any number of leading zeros.
+_PART = "0*+(?:(?:1[0-9]|[1-9])?[0-9]|2[0-4][0-9]|25[0-5])?"
+ADDRESS = rf"^(?=[0-9]){_PART}(?:\.(?=[0-9]){_PART}){{3}}$"
+
 CONTEXT_CHARS = 24
 
+#: Matches that are added up together. Sums over one slice after another keep long texts' time in proportion.
+SLICE = 256
+
 LABELERS = ["by_regex", "by_gazetteer", "by_context"]
 FEATURES = ["charset", "size", "quoted"]
 
 _NO_SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed once however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def slices(items: Column) -> Column:
+    """An array cut into arrays of SLICE items; there is always a first one."""
+    last = (F.greatest(F.size(items) - 1, F.lit(0)) / SLICE).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * SLICE + 1, F.lit(SLICE)))
+
+
 def matches(text: Column, pattern: str, needed: str = "[0-9]") -> Column:
     """Start, end, value and preceding text of every match, in code points.
 
@@ -66,9 +85,18 @@ def matches(text: Column, pattern: str, needed: str = "[0-9]") -> Column:
         new = F.when(piece["match"].isNull(), F.array().cast(_NO_SPANS)).otherwise(F.array(span))
         return F.struct(end.alias("at"), F.concat(done["spans"], new).alias("spans"))
 
+    def follow(done: Column, part: Column) -> Column:
+        def moved(s: Column) -> Column:
+            start, end = (done["at"] + s["start"]).alias("start"), (done["at"] + s["end"]).alias("end")
+            return F.struct(start, end, s["value"].alias("value"), s["before"].alias("before"))
+
+        return once(F.aggregate(part, start, step), lambda new: F.struct(
+            (done["at"] + new["at"]).alias("at"), F.concat(done["spans"], F.transform(new["spans"], moved)).alias("spans")))
+
     empty = F.array().cast(_NO_SPANS)
     start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(text.rlike(needed) & text.rlike(pattern), F.aggregate(pieces, start, step)["spans"]).otherwise(empty)
+    found = F.aggregate(once(pieces, slices), start, follow)["spans"]
+    return F.when(text.rlike(needed) & text.rlike(pattern), found).otherwise(empty)
 
 
 def passes_luhn(value: Column) -> Column:
@@ -87,9 +115,7 @@ def fixed_spans(text: Column, kind: str) -> Column:
     """Spans of one of the fixed kinds."""
     spans = matches(text, PATTERNS[kind], NEEDED[kind])
     if kind == "ip":
-        return F.filter(
-            spans, lambda s: F.forall(F.split(s["value"], r"\."), lambda part: part.cast("decimal(38,0)") <= 255)
-        )
+        return F.filter(spans, lambda s: s["value"].rlike(ADDRESS))
     return F.filter(spans, lambda s: passes_luhn(s["value"])) if kind == "card" else spans
 
 
@@ -228,13 +254,25 @@ def masked(text: Column, found: Column) -> Column:
     """The text with every span replaced by its kind in angle brackets; overlapping spans count as one."""
     ordered = F.array_sort(F.transform(found, lambda s: F.struct(s["start"], s["end"], s["kind"])))
 
-    def step(done: Column, s: Column) -> Column:
-        kept = F.substr(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        mark = F.when(s["start"] >= done["at"], F.concat(F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], kept, mark).alias("out"))
+    def follow(done: Column, part: Column) -> Column:
+        """The text up to the end of a slice of spans. Positions inside count from the end of the last one."""
+        origin = done["at"]
+        size = F.greatest(F.array_max(F.transform(part, lambda s: s["end"])) - origin, F.lit(0))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    end = F.aggregate(ordered, start, step)
-    return F.when(F.size(found) == 0, text).otherwise(
-        F.concat(end["out"], F.substr(text, end["at"] + 1, F.length(text)))
-    )
+        def replaced(own: Column) -> Column:
+            def step(done: Column, s: Column) -> Column:
+                start = s["start"] - origin
+                kept = F.substr(own, done["at"] + 1, F.greatest(start - done["at"], F.lit(0)))
+                mark = F.when(start >= done["at"], F.concat(F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
+                at = F.greatest(done["at"], s["end"] - origin).alias("at")
+                return F.struct(at, F.concat(done["out"], kept, mark).alias("out"))
+
+            return F.aggregate(part, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step)["out"]
+
+        out = F.array(once(F.substr(text, origin + 1, size), replaced))
+        return F.struct((origin + size).alias("at"), F.concat(done["out"], out).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    end = F.aggregate(once(ordered, slices), start, follow)
+    whole = once(end, lambda e: F.concat(F.array_join(e["out"], ""), F.substr(text, e["at"] + 1, F.length(text))))
+    return F.when(F.size(found) == 0, text).otherwise(whole)

@@ -78,13 +78,15 @@ def counts(column: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def limits(measured: DataFrame, width: float, accuracy: int, least_rows: int) -> DataFrame:
+def limits(measured: DataFrame, width: float, accuracy: int, shared_rows: int) -> DataFrame:
     """Lowest and highest value of each measure that is kept, by language and source.
 
     They lie `width` times the distance between the quartiles outside of them.
-    The quartiles come from quantile sketches, one per group and measure. A
-    group of fewer than `least_rows` documents takes its language's, whose
-    sketches are merged from those of its groups.
+    The quartiles come from quantile sketches, one per group and measure, and
+    one per language, merged from those of its groups. A group's own quartiles
+    weigh as much as it has documents, and its language's as much as
+    `shared_rows` documents, so that small groups follow their language and
+    limits never jump as a group grows.
     """
     groups = measured.filter("not base_failed").groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m, F.lit(accuracy)).alias(m) for m in MEASURES)
@@ -93,8 +95,9 @@ def limits(measured: DataFrame, width: float, accuracy: int, least_rows: int) ->
     both = groups.join(langs, groups["lang"].eqNullSafe(langs["lang"])).drop(langs["lang"])
     out = [both["lang"].alias("of_lang"), both["source"].alias("of_source")]
     for name, (_, spread) in MEASURES.items():
-        sketch = F.when(F.col("n") < least_rows, F.col(f"all_{name}")).otherwise(F.col(name))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        own, all_ = ([F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75)]
+                     for sketch in (name, f"all_{name}"))
+        low, high = ((a * F.col("n") + b * shared_rows) / (F.col("n") + shared_rows) for a, b in zip(own, all_, strict=True))
         slack = width * F.greatest(high - low, F.lit(spread))
         out += [(low - slack).alias(f"{name}_from"), (high + slack).alias(f"{name}_to")]
     return both.select(out)
@@ -104,7 +107,7 @@ def judge(
     documents: DataFrame,
     width: float = 3.0,
     accuracy: int = 200,
-    least_rows: int = 100,
+    shared_rows: int = 100,
     id_column: str = "doc_id",
     text_column: str = "text",
     lang_column: str = "lang",
@@ -132,7 +135,7 @@ def judge(
     failed = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
     measured = stored(rows.mapInArrow(measure, schema)).withColumn("base_failed", F.expr(failed))
     measured = measured.withColumns({m: F.expr(f"if(n_words > 0, {e}, 0D)") for m, (e, _) in MEASURES.items()})
-    bounds = limits(measured, width, accuracy, least_rows)
+    bounds = limits(measured, width, accuracy, shared_rows)
     same = measured["lang"].eqNullSafe(bounds["of_lang"]) & measured["source"].eqNullSafe(bounds["of_source"])
     within = F.lit(True)
     for m in MEASURES:

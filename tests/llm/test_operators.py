@@ -328,3 +328,26 @@ def test_null_and_repeated_ids(spark):
         quality.judge(frame.withColumns({"lang": F.lit(None).cast("string"), "source": F.lit("s")})),
     ):
         assert sorted(str(r.doc_id) for r in found.select("doc_id").collect()) == ["1", "1", "1", "2", "None", "None"]
+
+
+def test_personal_data_in_texts_of_any_length(spark):
+    """Long runs of digits, and a made-up address 100,000 times in one text."""
+    many, zeros = "ab@cd.ef, " * 100_000, "0" * 5000
+    texts = ["9" * 50 + ".1.1.1", f"{zeros}7.{zeros}255.0.{zeros}", "1.2.3.256 1.2.3.4", "7" * 60_000, many]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in personal_data.find(documents).collect()}
+    assert [got[i].n_ip for i in range(5)] == [0, 1, 1, 0, 0]
+    assert got[4].n_email == 100_000 and got[4].spans.endswith(":999990:999998")
+    hidden = {r.doc_id: r.text for r in personal_data.mask(documents).collect()}
+    assert hidden[2] == "1.2.3.256 <ip>" and hidden[4] == "<email>, " * 100_000
+
+
+def test_limits_do_not_jump_with_the_size_of_a_group(spark):
+    """A group's quartiles move from its language's to its own by number of documents."""
+    rows = [("en", "big", 1.0)] * 900 + [("en", "small", 5.0)] * 100 + [("en", "tiny", 5.0)]
+    frame = spark.createDataFrame(rows, "lang string, source string, v double")
+    frame = frame.select("lang", "source", F.lit(False).alias("base_failed"), *(F.col("v").alias(m) for m in quality.MEASURES))
+    found = {r.of_source: r.chars_per_word_from + 3 * 0.1 for r in quality.limits(frame, 3.0, 200, 100).collect()}
+    assert found["big"] == pytest.approx(1.0)
+    assert found["small"] == pytest.approx(3.0)
+    assert found["tiny"] == pytest.approx((5 + 100) / 101)
