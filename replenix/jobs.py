@@ -541,13 +541,11 @@ def planning_inputs_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sell_through_monthly_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Merge every file of sell_through into the monthly table, one batch
-    per file; files merged before are skipped."""
+    """Merge the files of sell_through that are new or changed into the
+    monthly table, in one batch."""
     table = _work(spark, base, "sell_through_monthly")
-    path = table_path(base, "sell_through")
-    for f in stm.batch_files(spark, path):
-        rows = spark.read.schema(SCHEMAS["sell_through"]).parquet(f)
-        stm.merge_sell_through(spark, table, rows, content_key(spark, f), location_key(spark, f))
+    rows = spark.read.schema(SCHEMAS["sell_through"]).parquet(table_path(base, "sell_through"))
+    stm.merge_files(spark, table, rows)
     return stm.monthly_table(spark, table)
 
 
@@ -571,8 +569,8 @@ def daily_planning_run(spark: SparkSession, base: str, national: Policy = NATION
 def order_line_register(spark: SparkSession, base: str) -> DataFrame:
     inp = load_inputs(spark, base)
     register = _work(spark, base, "order_register")
-    for df, _, _, name in inp.feeds():
-        reg.upsert_feed(spark, register, df, name, f"{name}-{content_key(spark, table_path(base, name))}")
+    versions = {name: content_key(spark, table_path(base, name))[-10:] for _, _, _, name in inp.feeds()}
+    reg.upsert_feeds(spark, register, {name: (versions[name], df) for df, _, _, name in inp.feeds()})
     return reg.read_register(spark, register)
 
 

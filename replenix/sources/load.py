@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replenix.functions import norm_key, trim_blanks, unreadable_date
@@ -72,26 +72,21 @@ def with_reject_reason(name: str, df: DataFrame) -> DataFrame:
 
 
 def load_planning_inputs(spark: SparkSession, base: str, out: str) -> DataFrame:
-    """Write typed, keyed tables to `out/<table>` and rejected rows to
-    `out/_quarantine`; return read, written and quarantined counts per table."""
-    counts = []
-    quarantine = os.path.join(out, "_quarantine")
-    first = True
+    """Write every table typed, with normalised keys, and return its counts.
+
+    Accepted rows are in `out/<table>/status=accepted`, rejected ones with their
+    `reason` in `out/<table>/status=rejected`. Both are written in one pass over
+    the source, which counts the rows on the way.
+    """
+    rows = []
     for name in SCHEMAS:
-        df = with_reject_reason(name, read_table(spark, base, name))
-        accepted = df.where(F.col("_reason").isNull()).drop("_reason") \
-            .withColumns({f"{c}_key": norm_key(c) for c in KEY_COLUMNS[name]})
-        accepted.write.mode("overwrite").parquet(os.path.join(out, name))
-        rejected = df.where(F.col("_reason").isNotNull()).select(
-            F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
-            F.to_json(F.struct(*[F.col(c) for c in SCHEMAS[name].fieldNames()])).alias("row_json"))
-        rejected.write.mode("overwrite" if first else "append").parquet(quarantine)
-        first = False
-        counts.append(name)
-    written = {n: spark.read.parquet(os.path.join(out, n)).count() for n in counts}
-    rejected_counts = {r.table_name: r.n for r in spark.read.parquet(quarantine).groupBy("table_name")
-                       .agg(F.count(F.lit(1)).alias("n")).collect()}
-    read = {n: read_table(spark, base, n).count() for n in counts}
-    rows = [(n, read[n], written[n], rejected_counts.get(n, 0)) for n in counts]
+        counts = Observation(name)
+        df = with_reject_reason(name, read_table(spark, base, name)).withColumnRenamed("_reason", "reason")
+        df = df.withColumns({f"{c}_key": norm_key(c) for c in KEY_COLUMNS[name]})
+        accepted = F.col("reason").isNull()
+        df = df.withColumn("status", F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")))
+        df = df.observe(counts, F.count(F.lit(1)).alias("read"), F.count_if(accepted).alias("written"))
+        df.write.mode("overwrite").partitionBy("status").parquet(os.path.join(out, name))
+        rows.append((name, counts.get["read"], counts.get["written"], counts.get["read"] - counts.get["written"]))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint, "
                                        "rows_quarantined bigint")

@@ -1,25 +1,24 @@
 """Structured Streaming jobs.
 
-Each stream reads its source with a declared schema and keeps its progress
-and aggregation state in a checkpoint folder, so a restart resumes without
-losing or double-counting rows. Stateful aggregation runs at the finest
-additive grain (e.g. distributor, month, SKU), which Spark's state store
-supports in update mode; each micro-batch's updated keys are merged into a
-month- or date-partitioned table by `replenix.plans.monthly_table`, keyed by
-the micro-batch id, so a replayed batch replaces rather than adds. The final
-answer is a small aggregate of that table. Late rows need no watermark: they
-update the keys they belong to.
+Each stream reads its source with a declared schema and keeps its progress in
+a checkpoint folder, so a restart resumes without losing or double-counting
+rows. The sums that the streams maintain are additive, so they need no
+aggregation state: each micro-batch is summed on its own and merged into a
+month- or date-partitioned table by `replenix.plans.monthly_table`, under the
+micro-batch id, so a replayed batch adds nothing. The final answer is a small
+aggregate of that table. Late rows need no watermark: they are added to the
+months they belong to, however old.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replenix.functions import month_start, norm_key, parse_ymd
-from replenix.plans.monthly_table import merge_batch, read_table, replace_with_new
+from replenix.plans.monthly_table import add_measures, merge_batch, read_table
 from replenix.sources import SCHEMAS, table_path
 
 
@@ -39,17 +38,18 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files: int | None
     return reader.parquet(path)
 
 
-def _run_to_table(updates: DataFrame, table: str, keys: list[str], partition: str, cols: list[str],
+def _add_to_table(rows: DataFrame, table: str, keys: list[str], partition: str, measures: dict[str, Column],
                   checkpoint: str, name: str) -> None:
-    """Run `updates` (a streaming aggregate in update mode) until the source
-    has no more data, merging each micro-batch into `table`."""
-    spark = updates.sparkSession
+    """Run the stream `rows` until its source has no more data, adding each
+    micro-batch's sums and counts into `table`."""
+    spark = rows.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, table, batch, f"{name}-{batch_id}", keys, replace_with_new(keys, partition, cols),
+        sums = batch.groupBy(*keys, partition).agg(*[m.alias(c) for c, m in measures.items()])
+        merge_batch(spark, table, sums, f"{name}-{batch_id}", keys, add_measures(keys, partition, list(measures)),
                     partition)
 
-    q = (updates.writeStream.outputMode("update").foreachBatch(sink)
+    q = (rows.writeStream.foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -57,19 +57,17 @@ def _run_to_table(updates: DataFrame, table: str, keys: list[str], partition: st
 def sell_through_monthly_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
     """Monthly net quantity, SKUs sold and rows per distributor, kept current
     from sell_through read as a stream."""
-    src = read_stream(spark, base, "sell_through").where(F.col("calendar_date").isNotNull())
-    per_sku = (
-        src.groupBy(norm_key("distributor_name").alias("distributor_name"), month_start("calendar_date").alias("month"),
-                    norm_key("product_id").alias("sku"))
-        .agg(F.sum("quantity").alias("net_qty"), F.count("quantity").alias("qty_rows"),
-             F.count(F.lit(1)).alias("rows"))
+    rows = (
+        read_stream(spark, base, "sell_through").where(F.col("calendar_date").isNotNull())
+        .select(norm_key("distributor_name").alias("distributor_name"), month_start("calendar_date").alias("month"),
+                norm_key("product_id").alias("sku"), "quantity")
     )
     table = os.path.join(root, "sell_through_monthly_stream")
-    _run_to_table(per_sku, table, ["distributor_name", "sku"], "month", ["net_qty", "qty_rows", "rows"],
+    _add_to_table(rows, table, ["distributor_name", "sku"], "month",
+                  {"net_qty": F.sum("quantity"), "qty_rows": F.count("quantity"), "rows": F.count(F.lit(1))},
                   os.path.join(root, "_checkpoints", "sell_through_monthly_stream"), "st")
-    t = read_table(spark, table)
     return (
-        t.groupBy("distributor_name", "month")
+        read_table(spark, table).groupBy("distributor_name", "month")
         .agg(F.sum("net_qty").alias("net_qty"),
              F.count(F.when((F.col("qty_rows") > 0) & F.col("sku").isNotNull(), True)).alias("skus_sold"),
              F.sum("rows").cast("bigint").alias("rows"))
@@ -80,17 +78,15 @@ def stock_snapshot_stream(spark: SparkSession, base: str, root: str) -> DataFram
     """Latest stock snapshot per distributor, kept current from the stock
     report read as a stream: its date, the on-hand quantity reported on that
     date and the number of SKUs on it."""
-    src = read_stream(spark, base, "stock")
     rows = (
-        src.where(norm_key("tagging") == "CURRENT STOCK")
+        read_stream(spark, base, "stock").where(norm_key("tagging") == "CURRENT STOCK")
         .select(norm_key("distributor").alias("distributor"), parse_ymd("date").alias("stock_date"),
                 norm_key("prod_id").alias("sku"), "stock")
         .where(F.col("stock_date").isNotNull())
     )
-    per_sku = rows.groupBy("distributor", "stock_date", "sku") \
-        .agg(F.sum("stock").alias("on_hand"), F.count(F.lit(1)).alias("rows"))
     table = os.path.join(root, "stock_snapshot_stream")
-    _run_to_table(per_sku, table, ["distributor", "sku"], "stock_date", ["on_hand", "rows"],
+    _add_to_table(rows, table, ["distributor", "sku"], "stock_date",
+                  {"on_hand": F.sum("stock"), "rows": F.count(F.lit(1))},
                   os.path.join(root, "_checkpoints", "stock_snapshot_stream"), "stock")
     t = read_table(spark, table)
     latest = t.groupBy("distributor").agg(F.max("stock_date").alias("stock_date"))

@@ -4,17 +4,22 @@ rerun after a stop adds nothing twice, a restarted stream resumes."""
 import os
 import tempfile
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from replenix.operators.insights import stock_value_by_region
+from replenix.plans import daily_run
 from replenix.plans import order_register as reg
 from replenix.plans import sell_through_monthly as stm
 from replenix.plans.in_transit import write_snapshot
-from replenix.session import content_key, location_key
+from replenix.plans.monthly_table import merged_batches
+from replenix.policy import NATIONAL
+from replenix.session import location_key
 from replenix.streaming import sell_through_monthly_stream
 from replenix.sources import SCHEMAS
+from replenix.sources.load import load_planning_inputs
 
 from .compare import assert_same_rows
 from .conftest import data_dir
@@ -78,13 +83,25 @@ def test_order_register_rerun_is_unchanged(spark):
     register = tempfile.mkdtemp(prefix="register-")
     feeds = {n: spark.read.schema(SCHEMAS[n]).parquet(os.path.join(base, f"{n}.parquet"))
              for n in ("po_in_transit", "po_tracking_all")}
-    reg.upsert_feed(spark, register, feeds["po_in_transit"], "po_in_transit", "a")
-    reg.upsert_feed(spark, register, feeds["po_tracking_all"], "po_tracking_all", "b")
+    assert reg.upsert_feeds(spark, register, {name: ("a", rows) for name, rows in feeds.items()})
     first = reg.read_register(spark, register).toPandas()
-    reg.upsert_feed(spark, register, feeds["po_in_transit"], "po_in_transit", "a-again")
+    assert not reg.upsert_feeds(spark, register, {name: ("a", rows) for name, rows in feeds.items()})
+    assert reg.upsert_feeds(spark, register, {"po_in_transit": ("b", feeds["po_in_transit"])})
     assert_same_rows(reg.read_register(spark, register).toPandas(), first)
 
 
+def test_order_register_writes_each_bucket_once(spark):
+    """However many feeds are taken in together, one batch is logged; the feeds' order doesn't matter."""
+    base, tables = data_dir("odd"), [tempfile.mkdtemp(prefix="register-") for _ in range(2)]
+    feeds = {n: ("a", spark.read.schema(SCHEMAS[n]).parquet(os.path.join(base, f"{n}.parquet")))
+             for n in ("po_in_transit", "po_tracking_mtd", "po_shipment_all")}
+    reg.upsert_feeds(spark, tables[0], feeds)
+    for name in reversed(feeds):
+        reg.upsert_feeds(spark, tables[1], {name: feeds[name]})
+    assert len(merged_batches(spark, tables[0], "bucket")) == 1
+    assert_same_rows(*(reg.read_register(spark, t).toPandas() for t in tables))
+
+
 def test_stream_restart_resumes_without_double_counting(spark):
     src = tempfile.mkdtemp(prefix="stream-src-")
     folder = os.path.join(src, "sell_through.parquet")
@@ -132,14 +149,82 @@ def test_locations_do_not_depend_on_the_working_folder(spark, monkeypatch):
     assert location_key(spark, folder) == location_key(spark, f"file:{folder}") == name
 
 
-def test_replaced_file_is_not_ignored(spark):
+def _files(spark, path):
+    return spark.read.schema(SCHEMA).parquet(path)
+
+
+def test_files_written_again_are_corrected(spark):
+    """Equal content changes nothing; changed content replaces what the file contributed before."""
+    folder, table = tempfile.mkdtemp(prefix="input-"), tempfile.mkdtemp(prefix="monthly-")
+    parts = [os.path.join(folder, f"day={i}") for i in range(2)]
+
+    def write(i, *quantities):
+        rows = [("BRANCH A", f"KVX-{i}", "KAVEX", date(2025, 8, 3), q) for q in quantities]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("overwrite").parquet(parts[i])
+        # Spark names new files anew; a tool that writes a file in place keeps the name.
+        [name] = [n for n in os.listdir(parts[i]) if n.startswith("part-")]
+        os.rename(os.path.join(parts[i], name), os.path.join(parts[i], "part-0.parquet"))
+        if os.path.exists(os.path.join(parts[i], f".{name}.crc")):
+            os.rename(os.path.join(parts[i], f".{name}.crc"), os.path.join(parts[i], ".part-0.parquet.crc"))
+        os.utime(os.path.join(parts[i], "part-0.parquet"), times=(next(clock), 0))
+
+    clock = iter(range(1_700_000_000, 1_700_009_000, 1000))
+    write(0, 1.0, 2.0)
+    write(1, 5.0)
+
+    def merged():
+        stm.merge_files(spark, table, _files(spark, folder))
+        return {r.sku: (r.net_qty, r.row_count) for r in stm.monthly_table(spark, table).collect()}
+
+    assert merged() == {"KVX-0": (3.0, 2), "KVX-1": (5.0, 1)}
+    assert len(merged_batches(spark, table)) == 1
+    assert not stm.merge_files(spark, table, _files(spark, folder))
+    write(0, 1.0, 2.0)
+    assert merged() == {"KVX-0": (3.0, 2), "KVX-1": (5.0, 1)}
+    write(0, 4.0, 4.0, 4.0)
+    write(1)
+    assert merged() == {"KVX-0": (12.0, 3)}
+    write(0, 1.0, 2.0)
+    assert merged() == {"KVX-0": (3.0, 2)}
+
+
+def test_stop_before_the_merge_is_made_up_for(spark, monkeypatch):
     folder, table = tempfile.mkdtemp(prefix="input-"), tempfile.mkdtemp(prefix="monthly-")
-    path = os.path.join(folder, "sales.parquet")
-    _batch(spark, 1.0).write.parquet(path)
-    stm.merge_sell_through(spark, table, _batch(spark, 1.0), content_key(spark, path), location_key(spark, path))
-    _batch(spark, 1.0).union(_batch(spark, 2.0)).write.mode("overwrite").parquet(path)
-    with pytest.raises(ValueError, match="merged before"):
-        stm.merge_sell_through(spark, table, _batch(spark, 2.0), content_key(spark, path), location_key(spark, path))
+    _batch(spark, 7.0).write.mode("append").parquet(folder)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(stm, "merge_batch", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stm.merge_files(spark, table, _files(spark, folder))
+    stm.merge_files(spark, table, _files(spark, folder))
+    assert [(r.net_qty, r.row_count) for r in stm.monthly_table(spark, table).collect()] == [(7.0, 1)]
+
+
+def test_daily_run_follows_policy_and_inputs(spark, monkeypatch):
+    """Steps are skipped only while their settings and inputs stay the same."""
+    for name in ("NationalPlan", "RegionalPlan"):
+        monkeypatch.setattr(daily_run, name, lambda inputs, policy: SimpleNamespace(
+            report=lambda: spark.createDataFrame([(policy.overstock_weeks,)], "weeks double")))
+    out, base = tempfile.mkdtemp(prefix="daily-"), data_dir("sf0.001")
+
+    def status(**settings):
+        rows = daily_run.daily_planning_run(spark, base, out, NATIONAL.with_(**settings)).collect()
+        return [r.status for r in rows], spark.read.parquet(f"{out}/stock_analysis").first().weeks
+
+    assert status() == (["written"] * 3, 24.0)
+    assert status() == (["skipped"] * 3, 24.0)
+    assert status(overstock_weeks=9.0) == (["written"] * 3, 9.0)
+    assert status() == (["written"] * 3, 24.0)
+    monkeypatch.setattr(daily_run, "content_key", lambda *_: "written again")
+    assert status()[0] == ["written"] * 3
+
+
+def test_load_keeps_rejected_rows_apart(spark):
+    out = tempfile.mkdtemp(prefix="load-")
+    counts = {r.table_name: r for r in load_planning_inputs(spark, data_dir("odd"), out).collect()}
+    stock = spark.read.parquet(os.path.join(out, "stock"))
+    assert stock.where("status = 'accepted'").count() == counts["stock"].rows_written
+    assert stock.where("status = 'rejected' AND reason IS NOT NULL").count() == counts["stock"].rows_quarantined > 0
+    assert counts["stock"].rows_read == stock.count()
 
 
 def test_empty_snapshot_replaces_an_earlier_one(spark):
