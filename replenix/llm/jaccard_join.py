@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from replenix.llm import texts
 from replenix.llm.byte_bpe import gathered
 from replenix.llm.components import components
+from replenix.llm.membership import possibly_in
 from replenix.llm.store import stored
 
 SHINGLE = 5
@@ -272,7 +273,8 @@ def whole_sets(wanted: DataFrame, documents: DataFrame, nodes: DataFrame) -> Dat
             yield pa.RecordBatch.from_arrays([pa.array(ids), shingles], ["set", "shingles"])
 
     # rows that share an id can have several texts, so the set tells which is meant
-    own = documents.join(chosen.select("doc_id"), "doc_id", "left_semi").select("text")
+    chosen = stored(chosen.select("doc_id"))
+    own = possibly_in(documents, chosen, "doc_id").join(chosen, "doc_id", "left_semi").select("text")
     return stored(own.mapInArrow(gather, "set bigint, shingles array<bigint>").dropDuplicates(["set"]))
 
 

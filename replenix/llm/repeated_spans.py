@@ -22,6 +22,9 @@ SIDE = LENGTH - GRAM
 
 DEALT_BYTES = 8 << 20
 
+#: Tasks that compare anchors for each of the session's shuffle partitions, as each holds all it compares in memory.
+PARTS = 4
+
 #: Stands for what lies outside of a document. It isn't a byte of any UTF-8 text.
 OUTSIDE = 0xFF
 
@@ -261,7 +264,7 @@ def remove_repeated(
     Copies of whole texts are set aside at first. Of the others, only anchors
     that different texts share are compared with their surroundings.
     """
-    n = texts.partitions(documents.sparkSession)
+    n = PARTS * texts.partitions(documents.sparkSession)
     text = F.coalesce(documents[text_column], F.lit(""))
     smallest = F.lit(-(1 << 63))
     whole = F.struct("*") if with_columns else F.lit(None).cast("struct<none:int>")

@@ -26,6 +26,7 @@ from replenix.llm import (
     token_counts,
 )
 from replenix.llm.components import components
+from replenix.llm.membership import possibly_in
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_tokens string, part int"
@@ -351,3 +352,11 @@ def test_limits_do_not_jump_with_the_size_of_a_group(spark):
     assert found["big"] == pytest.approx(1.0)
     assert found["small"] == pytest.approx(3.0)
     assert found["tiny"] == pytest.approx((5 + 100) / 101)
+
+
+def test_possibly_in_leaves_out_no_wanted_row(spark):
+    rows = spark.range(20_000).withColumn("text", F.lit("t"))
+    wanted = spark.range(0, 20_000, 50).union(spark.createDataFrame([(None,)], "id long"))
+    got = {r.id for r in possibly_in(rows, wanted, "id").collect()}
+    assert set(range(0, 20_000, 50)) <= got and len(got) < 420
+    assert possibly_in(rows, wanted.limit(0), "id").count() == 0
