@@ -22,8 +22,8 @@ SIDE = LENGTH - GRAM
 
 DEALT_BYTES = 8 << 20
 
-#: Tasks that compare anchors for each of the session's shuffle partitions, as each holds all it compares in memory.
-PARTS = 4
+#: Bytes whose grams, and anchors whose surroundings, are worked out at a time. Either takes about a hundred times its size.
+GRAM_BYTES, SURROUNDED = 1 << 20, 20_000
 
 #: Stands for what lies outside of a document. It isn't a byte of any UTF-8 text.
 OUTSIDE = 0xFF
@@ -67,12 +67,27 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return found, np.searchsorted(offsets, found, side="right") - 1, grams[found]
 
 
+def anchors_in_steps(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """anchors() of all rows, worked out for some of them at a time."""
+    found, done = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))], 0
+    while done < len(offsets) - 1:
+        stop = max(done + 1, int(np.searchsorted(offsets[1:], offsets[done] + GRAM_BYTES, side="right")))
+        start = offsets[done]
+        at, row, grams = anchors(data[start : offsets[stop]], offsets[done : stop + 1] - start)
+        found.append((at + start, row + done, grams))
+        done = stop
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 def surroundings(data: np.ndarray, offsets: np.ndarray, at: np.ndarray, row: np.ndarray) -> np.ndarray:
     """SIDE bytes before and after each anchor."""
-    steps = np.concatenate((np.arange(-SIDE, 0), np.arange(GRAM, GRAM + SIDE)))
-    places = at[:, None] + steps
-    out = data[np.clip(places, 0, len(data) - 1)]
-    out[(places < offsets[row][:, None]) | (places >= offsets[row + 1][:, None])] = OUTSIDE
+    steps, out = np.concatenate((np.arange(-SIDE, 0), np.arange(GRAM, GRAM + SIDE))), np.empty((len(at), 2 * SIDE), np.uint8)
+    for first in range(0, len(at), SURROUNDED):
+        part = slice(first, first + SURROUNDED)
+        places, rows = at[part, None] + steps, row[part, None]
+        found = data[np.clip(places, 0, len(data) - 1)]
+        found[(places < offsets[rows]) | (places >= offsets[rows + 1])] = OUTSIDE
+        out[part] = found
     return out
 
 
@@ -156,7 +171,7 @@ def shared_anchors(documents: DataFrame, n: int) -> DataFrame:
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in texts.blocks(batches, size=DEALT_BYTES):
             data, offsets = texts.text_bytes(block.column("text"))
-            _, row, grams = anchors(data, offsets)
+            _, row, grams = anchors_in_steps(data, offsets)
             if not len(row):
                 continue
             part = (grams % np.uint64(n)).astype(np.int32)
@@ -205,7 +220,7 @@ def marks(documents: DataFrame, shared: DataFrame, n: int) -> DataFrame:
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in texts.blocks(batches):
             data, offsets = texts.text_bytes(block.column("text"))
-            at, row, grams = anchors(data, offsets)
+            at, row, grams = anchors_in_steps(data, offsets)
             known = np.unique(block.column("grams").flatten().flatten().to_numpy()).view(np.uint64)
             kept = np.isin(grams, known)
             at, row, grams = at[kept], row[kept], grams[kept]
@@ -264,7 +279,7 @@ def remove_repeated(
     Copies of whole texts are set aside at first. Of the others, only anchors
     that different texts share are compared with their surroundings.
     """
-    n = PARTS * texts.partitions(documents.sparkSession)
+    n = texts.partitions(documents.sparkSession)
     text = F.coalesce(documents[text_column], F.lit(""))
     smallest = F.lit(-(1 << 63))
     whole = F.struct("*") if with_columns else F.lit(None).cast("struct<none:int>")
@@ -283,7 +298,7 @@ def remove_repeated(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in texts.blocks(batches):
             data, offsets = texts.text_bytes(block.column("text"))
-            at, row, grams = anchors(data, offsets)
+            at, row, grams = anchors_in_steps(data, offsets)
             docs = block.column("doc_id").to_numpy()
             removed = np.zeros(len(data) + 1, dtype=np.int32)
             known = block.column("contexts").flatten().to_numpy()
