@@ -100,8 +100,8 @@ def dedupe_by_priority(lines: DataFrame) -> DataFrame:
     then the smallest raw customer order no; remaining ties are broken by the
     other columns so the choice does not depend on partitioning.
 
-    A min over a struct is an ordinary hash aggregate with map-side partial
-    aggregation, cheaper at scale than sorting every line group for a window.
+    A min over a struct is combined where the lines are read, so that only one
+    row per line and task is sent on, where a window would need them all.
     """
     cols = [c for c in lines.columns]
     order = ["source_priority", "customer_order_no"] + [c for c in cols if c not in ("source_priority", "customer_order_no")]
