@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,9 @@ from pyspark.sql import DataFrame
 
 from replenix.llm import texts
 
+if TYPE_CHECKING:
+    from tokenizers import Encoding, Tokenizer
+
 #: Encodings hold about a hundred bytes a token, so blocks are small.
 ENCODED_BYTES = 1 << 19
 
@@ -26,6 +31,39 @@ def line_starts(text: str) -> list[int]:
     return starts
 
 
+def byte_lengths(model: Tokenizer, definition: str) -> np.ndarray | None:
+    """Bytes that each id stands for, if the tokenizer is a byte-level one that takes texts as they are; else None."""
+    parts = json.loads(definition)
+    split = parts["pre_tokenizer"] or {}
+    steps = split.get("pretokenizers", [split])
+    byte_level = [s for s in steps if s.get("type") == "ByteLevel" and not s["add_prefix_space"]]
+    if parts["normalizer"] or not byte_level or any(s.get("behavior") == "Removed" for s in steps):
+        return None
+    sizes = np.zeros(model.get_vocab_size(), dtype=np.int64)
+    for token, i in model.get_vocab(with_added_tokens=False).items():
+        sizes[i] = len(token)  # one character of the vocabulary for each byte
+    for i, token in model.get_added_tokens_decoder().items():
+        sizes[i] = len(token.content.encode())
+    return sizes
+
+
+def character_spans(encodings: list[Encoding], rows: list[str], column: pa.Array, sizes: np.ndarray | None) -> np.ndarray:
+    """First and end character of every token, in the texts laid end to end.
+
+    Where the ids' sizes in bytes are known, spans follow from them: a token's
+    characters include the space it begins with, and a character whose bytes
+    are in several tokens belongs to each. Else they are the tokenizer's own.
+    """
+    if sizes is None:
+        before = np.cumsum([0, *map(len, rows)])
+        spans = [np.array(e.offsets, dtype=np.int64).reshape(-1, 2) + b for e, b in zip(encodings, before, strict=False)]
+        return np.concatenate(spans)
+    ends = np.cumsum(sizes[np.concatenate([np.array(e.ids, dtype=np.int64) for e in encodings])])
+    data, _ = texts.text_bytes(column)
+    character = np.cumsum((data & 0xC0) != 0x80) - 1
+    return np.stack((character[np.append(0, ends[:-1])[: len(ends)]], character[ends - 1] + 1), axis=1)
+
+
 def allocated(spans: np.ndarray, starts: np.ndarray, rule: str) -> np.ndarray:
     """Section of each token. spans: first and end character by token; starts: first character by section.
 
@@ -70,13 +108,15 @@ def token_counts(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = texts.load_tokenizer(definition)
+        sizes = byte_lengths(model, definition)
         for block in texts.blocks(batches, size=ENCODED_BYTES):
             rows = [t or "" for t in block.column("text").to_pylist()]
             starts = [np.asarray(sections(t), dtype=np.int64) for t in rows]
-            counts = []
-            for encoding, own in zip(model.encode_batch(rows, add_special_tokens=False), starts, strict=True):
-                spans = np.array(encoding.offsets, dtype=np.int64).reshape(-1, 2)
-                counts.append(np.bincount(allocated(spans, own, rule), minlength=len(own)))
+            before = np.cumsum([0, *map(len, rows)])
+            every = np.concatenate([s + b for s, b in zip(starts, before, strict=False)])
+            encodings = model.encode_batch(rows, add_special_tokens=False)
+            spans = character_spans(encodings, rows, block.column("text"), sizes)
+            counts = np.bincount(allocated(spans, every, rule), minlength=len(every))
             each = [len(s) for s in starts]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -84,7 +124,7 @@ def token_counts(
                     pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in each])),
                     pa.array(np.concatenate(starts)),
                     pa.array(np.concatenate([np.append(s[1:], len(t)) for s, t in zip(starts, rows, strict=True)])),
-                    pa.array(np.concatenate(counts).astype(np.int64)),
+                    pa.array(counts.astype(np.int64)),
                 ],
                 ["doc_id", "section", "start", "end", "n_tokens"],
             )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -79,6 +80,24 @@ def test_section_counts_add_up(documents, texts):
     assert total == {i: len(model.encode(t or "", add_special_tokens=False).ids) for i, t in texts.items()}
 
 
+def test_sections_against_single_tokens(documents, texts):
+    """Each token goes to the line that holds most of its characters, its leading space included."""
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    wanted = defaultdict(int)
+    for i, text in texts.items():
+        place = [n for n, c in enumerate(text or "") for _ in c.encode()]  # character of each byte
+        line = [(text or "")[:n].count("\n") for n in range(len(text or ""))]
+        at = 0
+        for token in model.encode(text or "", add_special_tokens=False).tokens:
+            lines = [line[n] for n in sorted(set(place[at : at + len(token)]))]
+            wanted[i, max(sorted(set(lines)), key=lines.count)] += 1
+            at += len(token)
+    found = token_counts.token_counts(documents, tokenizer("byte_bpe_50k.json")).filter("n_tokens > 0").collect()
+    assert {(r.doc_id, r.section): r.n_tokens for r in found} == wanted
+
+
 def test_boundary_rules():
     spans, starts = np.array([[0, 2], [2, 7], [7, 9]]), np.array([0, 3, 8])
     assert token_counts.allocated(spans, starts, "first").tolist() == [0, 0, 1]
@@ -273,6 +292,39 @@ def test_target_like_texts_score_lowest(spark):
     assert scores[100] is None and scores[101] is None
 
 
+def test_scores_against_plain_models(spark, documents, texts):
+    """Both models counted in dictionaries, without the scored document's own words."""
+    labels = spark.createDataFrame([(i, i % 3) for i in texts] + [(None, 1), (4, 1), (9999, 1)], "doc_id long, quality int")
+    extra = spark.createDataFrame([(7, texts[8]), (None, texts[5]), (None, None)], "doc_id long, text string")
+    rows = [*texts.items(), (7, texts[8]), (None, texts[5]), (None, None)]
+    counted = []
+    for i, text in rows:
+        words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        words = ["", *words] if words else []  # "" stands for the beginning
+        named = i is not None and (i % 3 == 1 or i == 4)
+        counted.append((i, named, Counter(words), Counter(zip(words, words[1:], strict=False))))
+    every = [sum((c[k] for c in counted), Counter()) for k in (2, 3)]
+    target = [sum((c[k] for c in counted if c[1]), Counter()) for k in (2, 3)]
+    ratio = target[0].total() / every[0].total()
+
+    def log_p(a: str, b: str, singles: Counter, pairs: Counter, scale: float) -> float:
+        alone = (singles[b] * scale + 0.1) / (singles.total() * scale + 0.1 * len(every[0]))
+        return math.log((pairs[a, b] * scale + 5 * alone) / (singles[a] * scale + 5))
+
+    wanted = []
+    for i, named, singles, pairs in counted:
+        rest = [every[0] - singles, every[1] - pairs, ratio]
+        good = [target[0] - singles, target[1] - pairs, 1.0] if named else [*target, 1.0]
+        n = pairs.total()
+        total = sum(m * (log_p(*p, *rest) - log_p(*p, *good)) for p, m in pairs.items())
+        wanted.append((str(i), n, named, round(total / n, 6) if n else None))
+    found = domain_scores.score(documents.select("doc_id", "text").union(extra), labels, "quality = 1").collect()
+    found = [(str(r.doc_id), r.n_tokens, r.in_target, None if r.score is None else round(r.score, 6)) for r in found]
+    assert sorted(found, key=str) == sorted(wanted, key=str)
+    none = domain_scores.score(documents, labels, "quality = 7")
+    assert none.filter("score is null and not in_target").count() == len(texts)
+
+
 def test_quality_counts(documents, texts):
     for row in quality.judge(documents).collect():
         text = texts[row.doc_id] or ""
