@@ -50,6 +50,22 @@ def log_probability(pair: np.ndarray, before: np.ndarray, word: np.ndarray, word
     return np.log((pair + FROM_ALL_WORDS * alone) / (before + FROM_ALL_WORDS))
 
 
+def split_keys(keys: np.ndarray) -> list[np.ndarray]:
+    """First 16, next 16 and last 32 bits. In an ascending list the first ones repeat, so shuffles compress them."""
+    return [
+        (keys >> np.uint64(48)).astype(np.uint16).view(np.int16),
+        (keys >> np.uint64(32)).astype(np.uint16).view(np.int16),
+        keys.astype(np.uint32).view(np.int32),
+    ]
+
+
+def joined_keys(first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The keys that split_keys() took apart."""
+    keys = first.view(np.uint16).astype(np.uint64) << np.uint64(48)
+    keys |= middle.view(np.uint16).astype(np.uint64) << np.uint64(32)
+    return keys | last.view(np.uint32)
+
+
 def part_bounds(keys: np.ndarray, n: int) -> np.ndarray:
     """Where each of n equal ranges of keys begins in an ascending list, and the list's length."""
     part = (keys >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)
@@ -111,14 +127,14 @@ def score(
         in_target = np.zeros(len(keys), np.int32)
         in_target[np.searchsorted(keys, wanted)] = wanted_counts
         bounds = pa.array(part_bounds(keys, n))
-        lists = (keys.view(np.int64), counts.astype(np.int32), in_target)
+        lists = (*split_keys(keys), counts.astype(np.int32), in_target)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(np.arange(n, dtype=np.int32)),
                 pa.array(np.full(n, part, np.int32)),
                 *(pa.ListArray.from_arrays(bounds, pa.array(values)) for values in lists),
             ],
-            ["part", "home", "keys", "counts", "in_target"],
+            ["part", "home", "first", "middle", "last", "counts", "in_target"],
         )
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,12 +143,13 @@ def score(
             return
         home = np.concatenate([b.column("home").to_numpy() for b in held])
         part = held[0].column("part")[0].as_py()
-        sizes = np.concatenate([pc.list_value_length(b.column("keys")).to_numpy() for b in held])
-        keys, counts, in_target = (texts.flat(held, c) for c in ("keys", "counts", "in_target"))
+        sizes = np.concatenate([pc.list_value_length(b.column("counts")).to_numpy() for b in held])
+        keys = joined_keys(*(texts.flat(held, c) for c in ("first", "middle", "last")))
+        counts, in_target = (texts.flat(held, c) for c in ("counts", "in_target"))
         del held
         known, at = np.unique(keys, return_inverse=True)
         totals = [np.bincount(at, values, len(known)) for values in (counts, in_target)]
-        single = (known & 1).astype(bool)
+        single = (known & np.uint64(1)).astype(bool)
         bounds = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
         sums = [single.sum(), *(t[single].sum() for t in totals)]
         yield pa.RecordBatch.from_arrays(
@@ -175,7 +192,10 @@ def score(
             "score": pa.array(total / np.maximum(n_tokens, 1), mask=~scored),
         })
 
-    asked = dealt.mapInArrow(ask, "part int, home int, keys array<bigint>, counts array<int>, in_target array<int>")
+    asked = dealt.mapInArrow(
+        ask,
+        "part int, home int, first array<smallint>, middle array<smallint>, last array<int>, counts array<int>, in_target array<int>",
+    )
     answers = texts.deal(asked, n).mapInArrow(
         answer,
         "part int, asked int, background array<float>, target array<float>, vocabulary double, words double, target_words double",
