@@ -5,20 +5,23 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
-from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 
 from replenix.llm import texts
 
-if TYPE_CHECKING:
-    from tokenizers import Encoding, Tokenizer
-
 #: Encodings hold about a hundred bytes a token, so blocks are small.
 ENCODED_BYTES = 1 << 19
 
+#: How byte-level tokenizers split texts before they merge bytes.
+SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+#: Characters of distinct matches after which a task forgets them.
+KEPT_CHARACTERS = 4 << 20
+
 SCHEMA = "doc_id bigint, section int, start bigint, end bigint, n_tokens bigint"
 
 
@@ -31,37 +34,69 @@ def line_starts(text: str) -> list[int]:
     return starts
 
 
-def byte_lengths(model: Tokenizer, definition: str) -> np.ndarray | None:
-    """Bytes that each id stands for, if the tokenizer is a byte-level one that takes texts as they are; else None."""
-    parts = json.loads(definition)
-    split = parts["pre_tokenizer"] or {}
-    steps = split.get("pretokenizers", [split])
-    byte_level = [s for s in steps if s.get("type") == "ByteLevel" and not s["add_prefix_space"]]
-    if parts["normalizer"] or not byte_level or any(s.get("behavior") == "Removed" for s in steps):
-        return None
-    sizes = np.zeros(model.get_vocab_size(), dtype=np.int64)
-    for token, i in model.get_vocab(with_added_tokens=False).items():
-        sizes[i] = len(token)  # one character of the vocabulary for each byte
-    for i, token in model.get_added_tokens_decoder().items():
-        sizes[i] = len(token.content.encode())
-    return sizes
-
-
-def character_spans(encodings: list[Encoding], rows: list[str], column: pa.Array, sizes: np.ndarray | None) -> np.ndarray:
-    """First and end character of every token, in the texts laid end to end.
-
-    Where the ids' sizes in bytes are known, spans follow from them: a token's
-    characters include the space it begins with, and a character whose bytes
-    are in several tokens belongs to each. Else they are the tokenizer's own.
-    """
-    if sizes is None:
+class OwnSpans:
+    """Token spans as the tokenizer gives them."""
+
+    def __init__(self, definition: str) -> None:
+        self.model = texts.load_tokenizer(definition)
+
+    def spans(self, rows: list[str], column: pa.Array) -> np.ndarray:
+        """First and end character of every token, in the texts laid end to end."""
+        encodings = self.model.encode_batch(rows, add_special_tokens=False)
         before = np.cumsum([0, *map(len, rows)])
-        spans = [np.array(e.offsets, dtype=np.int64).reshape(-1, 2) + b for e, b in zip(encodings, before, strict=False)]
-        return np.concatenate(spans)
-    ends = np.cumsum(sizes[np.concatenate([np.array(e.ids, dtype=np.int64) for e in encodings])])
-    data, _ = texts.text_bytes(column)
-    character = np.cumsum((data & 0xC0) != 0x80) - 1
-    return np.stack((character[np.append(0, ends[:-1])[: len(ends)]], character[ends - 1] + 1), axis=1)
+        return np.concatenate(
+            [np.array(e.offsets, dtype=np.int64).reshape(-1, 2) + b for e, b in zip(encodings, before, strict=False)]
+        )
+
+
+class ByteSpans(OwnSpans):
+    """Token spans of a byte-level tokenizer, from the number of bytes that its ids stand for.
+
+    A token's characters include the space it begins with. A character whose
+    bytes are in several tokens belongs to each. Such tokenizers encode the
+    matches of SPLIT one by one, so each distinct match is encoded once.
+    """
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        vocabulary = self.model.get_vocab()
+        self.bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, i in vocabulary.items():
+            self.bytes[i] = len(token)  # the vocabulary has one character for each byte
+        self._start_anew()
+
+    def _start_anew(self) -> None:
+        self.known: dict[str, int] = {}
+        self.kept, self.sizes, self.counts = 0, np.empty(0, np.int64), np.empty(0, np.int64)
+
+    @staticmethod
+    def fits(definition: str) -> bool:
+        """Whether the tokenizer takes texts as they are and splits them by SPLIT alone."""
+        parts = json.loads(definition)
+        split = parts["pre_tokenizer"] or {}
+        plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+        return plain and not parts["normalizer"] and all(t["special"] for t in parts["added_tokens"])
+
+    def _learn(self, matches: list[str]) -> None:
+        found = [self.bytes[e.ids] for e in self.model.encode_batch(matches, add_special_tokens=False)]
+        self.known.update(zip(matches, range(len(self.known), len(self.known) + len(matches)), strict=True))
+        self.kept += sum(map(len, matches))
+        self.sizes = np.concatenate((self.sizes, *found))
+        self.counts = np.append(self.counts, [len(f) for f in found])
+
+    def spans(self, rows: list[str], column: pa.Array) -> np.ndarray:
+        if self.kept > KEPT_CHARACTERS:
+            self._start_anew()
+        matches = [m for row in rows for m in SPLIT.findall(row)]
+        if new := list(set(matches) - self.known.keys()):
+            self._learn(new)
+        at = np.fromiter(map(self.known.__getitem__, matches), np.int64, len(matches))
+        count = self.counts[at]
+        begin = (np.cumsum(self.counts) - self.counts)[at] - (np.cumsum(count) - count)
+        size = self.sizes[np.repeat(begin, count) + np.arange(count.sum())]
+        ends = np.cumsum(size)
+        character = np.cumsum((texts.text_bytes(column)[0] & 0xC0) != 0x80) - 1
+        return np.stack((character[ends - size], character[ends - 1] + 1), axis=1)
 
 
 def allocated(spans: np.ndarray, starts: np.ndarray, rule: str) -> np.ndarray:
@@ -107,15 +142,13 @@ def token_counts(
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = texts.load_tokenizer(definition)
-        sizes = byte_lengths(model, definition)
+        tokens = (ByteSpans if ByteSpans.fits(definition) else OwnSpans)(definition)
         for block in texts.blocks(batches, size=ENCODED_BYTES):
             rows = [t or "" for t in block.column("text").to_pylist()]
             starts = [np.asarray(sections(t), dtype=np.int64) for t in rows]
             before = np.cumsum([0, *map(len, rows)])
             every = np.concatenate([s + b for s, b in zip(starts, before, strict=False)])
-            encodings = model.encode_batch(rows, add_special_tokens=False)
-            spans = character_spans(encodings, rows, block.column("text"), sizes)
+            spans = tokens.spans(rows, block.column("text"))
             counts = np.bincount(allocated(spans, every, rule), minlength=len(every))
             each = [len(s) for s in starts]
             yield pa.RecordBatch.from_arrays(
