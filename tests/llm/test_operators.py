@@ -412,3 +412,31 @@ def test_possibly_in_leaves_out_no_wanted_row(spark):
     got = {r.id for r in possibly_in(rows, wanted, "id").collect()}
     assert set(range(0, 20_000, 50)) <= got and len(got) < 420
     assert possibly_in(rows, wanted.limit(0), "id").count() == 0
+
+
+def test_wanted_texts_are_read_without_moving_the_others(spark):
+    """Only documents that pass the filter are dealt out for the join with the wanted sets."""
+    documents = spark.range(3000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    nodes = spark.createDataFrame([(5, 50), (6, 60)], "doc_id long, set long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wanted = nodes.select("doc_id").distinct()
+        plan = jaccard_join.texts_of(wanted, documents)
+        assert sorted(r.text for r in plan.collect()) == ["text 5", "text 6"]
+        steps = plan._jdf.queryExecution().optimizedPlan().toString()
+        assert steps.index("doc_id") >= 0 and "LeftSemi" not in steps
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_keys_that_one_set_has_travel_without_sketches(spark):
+    """The index sends a key and a set's id; only sets that share a key get their sketches."""
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(200))) for i in range(20)]
+    rows.append((20, rows[0][1] + " more"))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    keyed = jaccard_join.keyed_sets(documents, 4)
+    assert keyed.columns == ["part", "sets", "keys"]
+    described = jaccard_join.described_sets(documents)
+    shared = jaccard_join.shared_keys(keyed, described, 4).collect()
+    first_and_last = {r.set for r in described.collect() if r.doc_id in (0, 20)}
+    assert {s for r in shared for s in r.sets} == first_and_last
