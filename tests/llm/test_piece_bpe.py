@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 import sentencepiece
 
-from replenix.llm import piece_bpe
+from replenix.llm import piece_bpe, queries
 
 ODD = ["", " ", "  ", "\n", "a ", "▁", "<s>", "</s>", "<0x0A>", "a" * 300, " " * 300, "漢字 x", "\u0000", "ab " * 90, " \n▁a"]
 
@@ -87,3 +87,18 @@ def test_documents(spark, model):
     one = piece_bpe.encode_and_decode(documents.filter("text = '漢字 x'"), str(model), with_pieces=True).first()
     assert [(p.start, p.end) for p in one.pieces][-1] == (6, 8)
     assert piece_bpe.encode_and_decode(documents.limit(0), str(model)).count() == 0
+
+
+def test_query_leads_pieces_back_to_the_text(spark, model, tmp_path):
+    """The query's rows come from pieces with places, so it can tell how much of the text they cover."""
+    texts = [None, *ODD, *made_up_texts(50)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.n_covered_bytes for r in queries.piece_round_trip(spark, str(tmp_path)).collect()}
+    assert found == {i: len((t or "").encode()) for i, t in enumerate(texts)}
+
+
+def test_documents_have_the_same_pieces_as_single_texts(spark, model):
+    own, texts = piece_bpe.PieceModel(model.read_bytes()), dict(enumerate(made_up_texts(100)))
+    for r in piece_bpe.encode(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), str(model)).collect():
+        assert [tuple(p) for p in r.pieces] == own.encode(texts[r.doc_id])
+        assert r.decoded == own.decode([p.id for p in r.pieces])
