@@ -440,3 +440,11 @@ def test_keys_that_one_set_has_travel_without_sketches(spark):
     shared = jaccard_join.shared_keys(keyed, described, 4).collect()
     first_and_last = {r.set for r in described.collect() if r.doc_id in (0, 20)}
     assert {s for r in shared for s in r.sets} == first_and_last
+
+
+def test_repeated_strings_make_few_rows_between_steps(spark, documents):
+    """What a document repeats is sent in parcels by partition, and arrives as one row for each document."""
+    text_id = F.xxhash64("text")
+    named = documents.filter("text is not null").select("doc_id", "text", text_id.alias("text_id"))
+    found = repeated_spans.shared_anchors(named, 16).collect()
+    assert len({r.text_id for r in found}) == len(found) > 0
