@@ -7,6 +7,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from replenix.operators.insights import stock_value_by_region
@@ -19,7 +20,7 @@ from replenix.policy import NATIONAL
 from replenix.session import location_key
 from replenix.streaming import sell_through_monthly_stream
 from replenix.sources import SCHEMAS
-from replenix.sources.load import load_planning_inputs
+from replenix.sources.load import OPEN_FILES, load_planning_inputs
 
 from .compare import assert_same_rows
 from .conftest import data_dir
@@ -243,3 +244,17 @@ def test_value_counts_the_latest_snapshot_even_without_quantities(spark):
     distributors = spark.createDataFrame([("A", "WEST", "Active")], "distributor string, region string, status string")
     products = spark.createDataFrame([("S", "KAVEX", 2.0)], "sku string, brand string, price_for_distri double")
     assert stock_value_by_region(stock, distributors, products).count() == 0
+
+
+def test_load_writes_without_sorting_a_whole_part(spark, monkeypatch):
+    """Both files of a task are open while it writes; afterwards the session is as it was."""
+    seen, write = [], DataFrameWriter.parquet
+    before = spark.conf.get(OPEN_FILES)
+
+    def parquet(self, *args, **kwargs):
+        seen.append(spark.conf.get(OPEN_FILES))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    load_planning_inputs(spark, data_dir("odd"), tempfile.mkdtemp(prefix="load-"))
+    assert set(seen) == {"2"} and spark.conf.get(OPEN_FILES) == before
