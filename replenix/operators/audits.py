@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 from replenix.functions import norm_key, parse_ymd, unreadable_date
 
+# Rows that one task compares with each other, and into how many parts a
+# table is dealt at most.
+PART_ROWS = 250_000
+MOST_PARTS = 200
+
 
 def key_spelling_variants(sources: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Per source column, normalised keys that arrive in several raw spellings.
@@ -91,13 +96,24 @@ def audit_control_total(measures: list[tuple[str, DataFrame, str]]) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
+def dealt_by_value(df: DataFrame) -> DataFrame:
+    """The same rows with equal ones together, in parts that hold about as many rows whatever the table's size.
+
+    A part's number of rows, not its compressed size, tells the memory that
+    counting its distinct rows takes. Up to MOST_PARTS, dealing itself takes
+    no memory for the rows of a task; above, parts grow with the table. There
+    are two at least, as single parts of several tables can meet in one task.
+    """
+    return df.repartition(min(df.count() // PART_ROWS + 2, MOST_PARTS), *df.columns)
+
+
 def repeated_fact_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows and exact repeats per table (NULL equals NULL)."""
     parts = []
     for name, df in tables.items():
-        # One aggregation per table: group on every column (map-side partial
-        # counts collapse repeats early), then count groups and sum counts.
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        # One aggregation per table: group on every column, then count groups
+        # and sum counts.
+        per_row = dealt_by_value(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(per_row.agg(F.lit(name).alias("table_name"),
                                  F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
                                  F.count(F.lit(1)).alias("distinct_rows"))

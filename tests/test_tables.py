@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from replenix.operators import audits
 from replenix.operators.insights import stock_value_by_region
 from replenix.plans import daily_run
 from replenix.plans import order_register as reg
@@ -258,3 +259,17 @@ def test_load_writes_without_sorting_a_whole_part(spark, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
     load_planning_inputs(spark, data_dir("odd"), tempfile.mkdtemp(prefix="load-"))
     assert set(seen) == {"2"} and spark.conf.get(OPEN_FILES) == before
+
+
+def test_repeated_rows_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
+    """More rows make more parts, and equal rows meet: NULL equals NULL, NaN equals NaN and 0.0 equals -0.0."""
+    monkeypatch.setattr(audits, "PART_ROWS", 20)
+    nan = float("nan")
+    made_up = [("A", 0.0), ("A", -0.0), (None, nan), (None, nan), (None, None), (None, None), ("a", None), ("A ", 0.0)]
+    rows = made_up + [(f"B{i}", 1.0) for i in range(192)]
+    df = spark.createDataFrame(rows, "code string, quantity double").repartition(7)
+    sizes = [len(part) for part in audits.dealt_by_value(df).rdd.glom().collect()]
+    assert len(sizes) == 12 and max(sizes) < 50
+    tables = {"sales": df, "few": df.limit(1), "none": df.limit(0)}
+    found = {tuple(r) for r in audits.repeated_fact_rows(tables).collect()}
+    assert found == {("sales", 200, 197, 3), ("few", 1, 1, 0), ("none", 0, 0, 0)}
