@@ -102,3 +102,12 @@ def test_documents_have_the_same_pieces_as_single_texts(spark, model):
     for r in piece_bpe.encode(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), str(model)).collect():
         assert [tuple(p) for p in r.pieces] == own.encode(texts[r.doc_id])
         assert r.decoded == own.decode([p.id for p in r.pieces])
+
+
+def test_short_words_merge_like_long_ones(model, monkeypatch):
+    """Words up to SHORT_WORD never take the queue, which finds the same pieces."""
+    own, rng = piece_bpe.PieceModel(model.read_bytes()), random.Random(5)
+    words = ["".join(rng.choices("aehinrstß漢▁", k=rng.randint(1, piece_bpe.SHORT_WORD))) for _ in range(2000)]
+    want = [own._merged_by_queue(word) for word in words]
+    monkeypatch.delattr(piece_bpe.PieceModel, "_merged_by_queue")
+    assert [own.merged(word) for word in words] == want
