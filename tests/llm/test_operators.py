@@ -7,10 +7,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from replenix.llm import (
     quality,
     repeated_spans,
     simhash,
+    texts as text_blocks,
     token_counts,
 )
 from replenix.llm.components import components
@@ -448,3 +451,14 @@ def test_repeated_strings_make_few_rows_between_steps(spark, documents):
     named = documents.filter("text is not null").select("doc_id", "text", text_id.alias("text_id"))
     found = repeated_spans.shared_anchors(named, 16).collect()
     assert len({r.text_id for r in found}) == len(found) > 0
+
+
+def test_blocks_bound_the_memory_of_letter_trigrams():
+    """Arrays with a number for each letter are many times larger than the text."""
+    made_up = pa.RecordBatch.from_pydict({"text": ["some words made up here " * 50] * 6000})
+    tracemalloc.start()
+    for block in text_blocks.blocks([made_up]):
+        language.trigrams(block.column("text").to_pylist())
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 100e6
